@@ -23,6 +23,7 @@ as with any linear model trained in Spark.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -39,6 +40,8 @@ from clickforge.workspace import ship_package
 
 # Packed rows hold raw little-endian numpy buffers, which Spark moves as opaque
 # bytes; numpy reads them back without a copy.
+_log = logging.getLogger(__name__)
+
 PACKED_SCHEMA = "lengths binary, idx binary, val binary, y binary"
 
 
@@ -253,7 +256,7 @@ def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
         zw, zb = prob.precondition(dw, coarse, rw, rb)
         dirw, dirb = zw.copy(), zb
         rz = float(rw @ zw) + rb * zb
-        for _ in range(cg_max):
+        for _cg in range(cg_max):
             hw, hb = prob.hess_vec(w, b, dirw, dirb)
             dhd = float(dirw @ hw) + dirb * hb
             if dhd <= 0:
@@ -271,6 +274,7 @@ def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
             rz = rz_new
             dirw = zw + beta * dirw
             dirb = zb + beta * dirb
+        _log.debug("newton %d: |g|max=%.3e eta=%.2e cg=%d", it, gmax, eta, _cg + 1)
         if not np.any(sw) and sb == 0.0:
             sw, sb = prob.precondition(dw, coarse, -gw, -gb)
         slope = float(gw @ sw) + gb * sb

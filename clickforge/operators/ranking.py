@@ -10,9 +10,12 @@ shuffle partitions (plus the number of groups), not by the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickforge.workspace import ensure_checkpoint_dir
 
@@ -21,35 +24,50 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
-                      out_col: str = "index") -> DataFrame:
+                      out_col: str = "index") -> tuple[DataFrame, dict[tuple, int]]:
     """Add the 0-based position of each row within its group, in ``order``.
 
     Rows are range-partitioned on (group, order) and sorted within each
     partition; ``monotonically_increasing_id`` then encodes (partition,
-    position).  The tagged rows are checkpointed so that the offsets computed
-    in one job and applied in the next see the same partitions.  ``order``
-    must break all ties, so that the result is deterministic.
+    position).  The tagged rows are written once as a table under the
+    checkpoint folder, which fixes the ids; a small job then counts rows per
+    (partition, group), and the offsets are applied with a broadcast join.
+    ``order`` must break all ties, so that the result is deterministic.
 
-    The per-partition offset table has at most (partitions + groups) rows
-    and is broadcast; callers use few groups (such as feature blocks).
+    Returns the indexed rows and the number of rows of every group.  The
+    offset table has at most (partitions + groups) rows; callers use few
+    groups (such as feature blocks).
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark)
     keys = [F.col(c).asc() for c in group_cols] + list(order)
-    tagged = (df.repartitionByRange(*keys)
-                .sortWithinPartitions(*keys)
-                .withColumn("_rid", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    folder = f"{base.rstrip('/')}/ordered-{uuid.uuid4().hex}"
+    (df.repartitionByRange(*keys)
+       .sortWithinPartitions(*keys)
+       .withColumn("_rid", F.monotonically_increasing_id())
+       .write.parquet(folder))
+    tagged = spark.read.parquet(folder)
     pid = F.shiftright(F.col("_rid"), _POSITION_BITS)
     pos = F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
     stats = (tagged.groupBy(pid.alias("_pid"), *group_cols)
-                   .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_first")))
-    w = Window.partitionBy(*group_cols).orderBy("_pid")
-    offsets = stats.select("_pid", *group_cols, "_first",
-                           (F.sum("_n").over(w) - F.col("_n")).alias("_offset"))
+                   .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_first"))
+                   .collect())
+    running: dict[tuple, int] = {}
+    offsets = []
+    for r in sorted(stats, key=lambda r: r["_pid"]):
+        g = tuple(r[c] for c in group_cols)
+        offsets.append((int(r["_pid"]), *g, int(r["_first"]), running.get(g, 0)))
+        running[g] = running.get(g, 0) + int(r["_n"])
+    schema = T.StructType(
+        [T.StructField("_pid", T.LongType())]
+        + [T.StructField(c, tagged.schema[c].dataType) for c in group_cols]
+        + [T.StructField("_first", T.LongType()), T.StructField("_offset", T.LongType())])
+    table = spark.createDataFrame(offsets, schema)
     joined = (tagged.withColumn("_pid", pid)
-                    .join(F.broadcast(offsets), on=["_pid", *group_cols], how="inner"))
-    return (joined.withColumn(out_col, (F.col("_offset") + pos - F.col("_first")).cast("int"))
-                  .drop("_rid", "_pid", "_first", "_offset"))
+                    .join(F.broadcast(table), on=["_pid", *group_cols], how="inner"))
+    out = (joined.withColumn(out_col, (F.col("_offset") + pos - F.col("_first")).cast("int"))
+                 .drop("_rid", "_pid", "_first", "_offset"))
+    return out, running
 
 
 def bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:

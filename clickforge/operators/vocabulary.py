@@ -15,17 +15,18 @@ the output column carries nominal metadata of ``k + 1`` values so that
 ``OneHotEncoder(dropLast=True)`` gives a block of width ``k``: one slot per
 known value and all zeros for the extra bucket.
 
-The fitted model holds the vocabulary as a DataFrame.  Applying it is a join
-per block: a broadcast hash join when the block has at most
-``broadcastLimit`` values (the size is known from the fit), and otherwise a
-broadcast join on the ``broadcastLimit`` most frequent values plus a
-shuffle join on the rest.  The rest holds no hot value by construction, so
-the shuffle join is free of skew.
+The fitted model holds the vocabulary as a DataFrame.  Applying it is a
+broadcast hash join per block against one shared table of the
+``broadcastLimit`` most frequent values of every block, keyed by (block,
+value), so the plan broadcasts once.  A block with more values (its size is
+known from the fit) looks up the rest with a shuffle join; the rest holds
+no hot value by construction, so that join is free of skew.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -44,6 +45,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.columns import known_category
 from clickforge.operators.ranking import ordered_positions
+from clickforge.workspace import ensure_checkpoint_dir
 
 VOCABULARY_COLUMNS = ["block", "value", "count", "index"]
 DEFAULT_BROADCAST_LIMIT = 1_000_000
@@ -66,22 +68,24 @@ def count_values(df: DataFrame, blocks: list[str]) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("count")))
 
 
-def rank_values(counts: DataFrame) -> DataFrame:
+def rank_values(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Add each value's index within its block: count descending, then text."""
-    return ordered_positions(counts, ["block"],
-                             [F.col("count").desc(), F.col("value").asc()], "index")
+    ranked, sizes = ordered_positions(counts, ["block"],
+                                      [F.col("count").desc(), F.col("value").asc()], "index")
+    return ranked, {g[0]: n for g, n in sizes.items()}
 
 
 def fit_vocabulary(df: DataFrame, blocks: list[str]) -> tuple[DataFrame, dict[str, int]]:
     """Fit the vocabularies of ``blocks`` (columns of ``df``).
 
-    Returns the vocabulary (block, value, count, index), checkpointed, and the
-    size of each block.  A block with no known value is an error that names it.
+    Returns the vocabulary (block, value, count, index), read from a table
+    written once under the checkpoint folder, and the size of each block.  A
+    block with no known value is an error that names it.
     """
-    vocab = rank_values(count_values(df, blocks)).select(*VOCABULARY_COLUMNS)
-    vocab = vocab.checkpoint(eager=True)
-    sizes = {r["block"]: int(r["k"]) for r in
-             vocab.groupBy("block").agg(F.count(F.lit(1)).alias("k")).collect()}
+    ranked, sizes = rank_values(count_values(df, blocks))
+    folder = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/vocabulary-{uuid.uuid4().hex}"
+    ranked.select(*VOCABULARY_COLUMNS).write.parquet(folder)
+    vocab = df.sparkSession.read.parquet(folder)
     empty = [b for b in blocks if sizes.get(b, 0) == 0]
     if empty:
         raise ValueError(
@@ -160,18 +164,27 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
         that._attach(self._vocabulary, self._sizes)
         return that
 
-    def _lookup(self, df: DataFrame, block: str, out: str) -> DataFrame:
+    def _head(self) -> DataFrame:
+        """The ``broadcastLimit`` most frequent values of every block, keyed by (block, value).
+
+        All blocks look up this one table, so the plan broadcasts it once and
+        reuses the broadcast for every block.
+        """
+        limit = self.getBroadcastLimit()
+        return F.broadcast(self.vocabulary.where(F.col("index") < F.lit(limit)).select(
+            F.col("block").alias("_vblock"), F.col("value").alias("_vkey"),
+            F.col("index").alias("_vhead")))
+
+    def _lookup(self, df: DataFrame, head: DataFrame, block: str, out: str) -> DataFrame:
         k = self._sizes[block]
         limit = self.getBroadcastLimit()
-        entries = self.vocabulary.where(F.col("block") == F.lit(block))
         meta = nominal_metadata(out, k + 1)
-        df = df.withColumn("_vkey", known_category(block))
-        head = entries.where(F.col("index") < F.lit(limit)) if k > limit else entries
-        head = head.select(F.col("value").alias("_vkey"), F.col("index").alias("_vhead"))
-        df = df.join(F.broadcast(head), on="_vkey", how="left")
+        df = df.withColumns({"_vblock": F.lit(block), "_vkey": known_category(block)})
+        df = df.join(head, on=["_vblock", "_vkey"], how="left")
         found = F.col("_vhead")
         if k > limit:
-            tail = entries.where(F.col("index") >= F.lit(limit)).select(
+            tail = self.vocabulary.where(
+                (F.col("block") == F.lit(block)) & (F.col("index") >= F.lit(limit))).select(
                 F.col("value").alias("_vtail_key"), F.lit(0).alias("_vspread"),
                 F.col("index").alias("_vtail"))
             originals = [F.col(c) for c in df.columns if not c.startswith("_v")]
@@ -185,14 +198,15 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
             found = F.coalesce(F.col("_vhead"), F.col("_vtail"))
             df = df.drop("_vtail_key", "_vspread")
         index = F.coalesce(found, F.lit(k)).cast("double").alias(out, metadata=meta)
-        return df.withColumn(out, index).drop("_vkey", "_vhead", "_vtail")
+        return df.withColumn(out, index).drop("_vblock", "_vkey", "_vhead", "_vtail")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = dataset
+        head = self._head()
         for block, out in zip(self.getInputCols(), self.getOutputCols()):
             if block not in df.columns:
                 raise ValueError(f"CategoryVocabularyModel: input column {block!r} not found")
-            df = self._lookup(df, block, out)
+            df = self._lookup(df, head, block, out)
         return df
 
     def write(self) -> MLWriter:

@@ -59,26 +59,33 @@ def filled_col(col: str, kind: str) -> str:
     return f"{col}__log_filled" if kind == "log_numeric" else f"{col}__filled"
 
 
-def feature_stages(spec: FeatureSpec, features_col: str = FEATURES_COL,
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> list:
-    """Unfitted stages that turn raw rows into the feature vector."""
-    spec.require_valid()
-    stages: list = [CrossText(inputCols=[c.left, c.right], outputCol=c.name)
-                    for c in spec.crosses]
-    blocks = spec.one_hot_blocks
-    assembled: list[str] = []
-    if blocks:
-        stages.append(CategoryVocabulary(inputCols=blocks,
-                                         outputCols=[index_col(b) for b in blocks],
-                                         broadcastLimit=broadcast_limit))
+def cross_stages(spec: FeatureSpec) -> list:
+    return [CrossText(inputCols=[c.left, c.right], outputCol=c.name) for c in spec.crosses]
+
+
+def category_stages(spec: FeatureSpec, blocks: list[str] | None = None,
+                    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+                    encode: bool = True) -> list:
+    """Vocabulary (and, with ``encode``, one-hot) stages for the given blocks."""
+    blocks = spec.one_hot_blocks if blocks is None else blocks
+    if not blocks:
+        return []
+    stages: list = [CategoryVocabulary(inputCols=blocks,
+                                       outputCols=[index_col(b) for b in blocks],
+                                       broadcastLimit=broadcast_limit)]
+    if encode:
         stages.append(OneHotEncoder(inputCols=[index_col(b) for b in blocks],
                                     outputCols=[onehot_col(b) for b in blocks],
                                     dropLast=True, handleInvalid="error"))
-        assembled += [onehot_col(b) for b in blocks]
+    return stages
+
+
+def numeric_stages(spec: FeatureSpec) -> list:
+    """Presence flags, casts, logs and the mean fill, in that order."""
+    stages: list = []
     if spec.presence:
         stages.append(PresenceFlags(inputCols=list(spec.presence),
                                     outputCols=[present_col(c) for c in spec.presence]))
-        assembled += [present_col(c) for c in spec.presence]
     impute_in, impute_out = [], []
     if spec.numeric:
         stages.append(ToDouble(inputCols=list(spec.numeric),
@@ -92,12 +99,28 @@ def feature_stages(spec: FeatureSpec, features_col: str = FEATURES_COL,
         impute_out += [filled_col(c, "log_numeric") for c in spec.log_numeric]
     if impute_in:
         stages.append(Imputer(inputCols=impute_in, outputCols=impute_out, strategy="mean"))
-        assembled += impute_out
+    return stages
+
+
+def assembled_columns(spec: FeatureSpec) -> list[str]:
+    """Assembler inputs, in vector order."""
+    return ([onehot_col(b) for b in spec.one_hot_blocks]
+            + [present_col(c) for c in spec.presence]
+            + [filled_col(c, "numeric") for c in spec.numeric]
+            + [filled_col(c, "log_numeric") for c in spec.log_numeric])
+
+
+def feature_stages(spec: FeatureSpec, features_col: str = FEATURES_COL,
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> list:
+    """Unfitted stages that turn raw rows into the feature vector."""
+    spec.require_valid()
+    assembled = assembled_columns(spec)
     if not assembled:
         raise ValueError("feature spec has no feature column")
-    stages.append(VectorAssembler(inputCols=assembled, outputCol=features_col,
-                                  handleInvalid="error"))
-    return stages
+    return [*cross_stages(spec),
+            *category_stages(spec, broadcast_limit=broadcast_limit),
+            *numeric_stages(spec),
+            VectorAssembler(inputCols=assembled, outputCol=features_col, handleInvalid="error")]
 
 
 def fit_features(df: DataFrame, spec: FeatureSpec, **kwargs) -> PipelineModel:
