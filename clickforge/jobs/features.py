@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickforge.functions import columns as C
-from clickforge.jobs import common
+from clickforge.jobs import common, sqlparts
 from clickforge.operators.stages import EmptyToNull, LogScale, PresenceFlags, rename_overwrite
 from clickforge.operators.vocabulary import fit_vocabulary
 from clickforge.plans import features as feat
@@ -228,3 +228,94 @@ def feature_block_widths(spark: SparkSession, folder: str) -> DataFrame:
     spec = common.spec(spark, folder, "v1")
     model = _category_model(spark, folder, spec, encode=False)
     return feat.block_widths(spark, spec, feat.vocabulary_stage(model).sizes)
+
+
+# Reference SQL (DuckDB) of the jobs above, over views named after the tables.
+
+CROSS_TEXT_SQL = (f"SELECT imp_id, {sqlparts.cross('campaign_id', 'ad_id')} AS ca, "
+                  f"{sqlparts.cross('c1', 'c2')} AS cc FROM ad_impressions")
+
+PRESENCE_FLAGS_SQL = ("SELECT imp_id, CAST(c3 IS NOT NULL AS DOUBLE) AS c3_present, "
+                      "CAST(c2 IS NOT NULL AS DOUBLE) AS c2_present FROM ad_impressions")
+
+LOG_PLUS_ONE_SQL = ("SELECT imp_id, CASE WHEN n1 + 1.0 > 0 THEN ln(n1 + 1.0) END AS n1_log, "
+                    "CASE WHEN n2 + 1.0 > 0 THEN ln(n2 + 1.0) END AS n2_log FROM ad_impressions")
+
+N1_RENAMED_TO_N2_SQL = ("SELECT imp_id, event_ts, ingest_ts, label, uid, hour, advertiser_id, "
+                        "campaign_id, ad_id, site_id, c1, c2, n1 AS n2, c3 FROM ad_impressions")
+
+UID_EMPTY_TO_NULL_SQL = "SELECT imp_id, NULLIF(uid, '') AS uid_clean FROM ad_impressions"
+
+ALL_ROWS_VOCABULARY_SQL = sqlparts.vocabulary("ad_impressions")
+
+
+def _request_indexes_sql() -> str:
+    joins, cols = [], []
+    for i, (b, e) in enumerate(sqlparts.block_exprs(alias="r.")):
+        joins.append(f"LEFT JOIN vocab v{i} ON v{i}.block = '{b}' AND v{i}.value = {e}")
+        cols.append(f"CAST(coalesce(v{i}.index, (SELECT count(*) FROM vocab WHERE block = '{b}'))"
+                    f" AS DOUBLE) AS {b}_index")
+    return (f"WITH {sqlparts.training_layout_ctes()},\n"
+            f"req AS (SELECT * FROM score_requests)\n"
+            f"SELECT r.request_id, {', '.join(cols)}\nFROM req r\n" + "\n".join(joins))
+
+
+REQUEST_CATEGORY_INDEX_SQL = _request_indexes_sql()
+
+REQUEST_ONE_HOT_SLOTS_SQL = (
+    f"WITH idx AS ({REQUEST_CATEGORY_INDEX_SQL}),\n"
+    f"tv AS ({sqlparts.vocabulary(f'({sqlparts.TRAINING_ROWS})')}),\n"
+    f"k AS (SELECT block, count(*) AS k FROM tv GROUP BY block)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT request_id, '{b}' AS block, CAST({b}_index AS INTEGER) AS slot, "
+        f"CAST((SELECT k FROM k WHERE block = '{b}') AS INTEGER) AS width FROM idx "
+        f"WHERE {b}_index < (SELECT k FROM k WHERE block = '{b}')"
+        for b, _ in sqlparts.block_exprs()))
+
+TRAINING_MEANS_SQL = sqlparts.numeric_means(f"({sqlparts.TRAINING_ROWS})")
+
+REQUEST_FILLED_NUMBERS_SQL = (
+    f"WITH tr AS ({sqlparts.TRAINING_ROWS}), means AS ({sqlparts.numeric_means('tr')})\n"
+    f"SELECT request_id, {sqlparts.filled('n1', 'numeric')} AS n1_filled, "
+    f"{sqlparts.filled('n2', 'log_numeric')} AS n2_filled FROM score_requests")
+
+TRAINING_FILLED_NUMBERS_SQL = (
+    f"WITH tr AS ({sqlparts.TRAINING_ROWS}), means AS ({sqlparts.numeric_means('tr')})\n"
+    f"SELECT imp_id, {sqlparts.filled('n1', 'numeric')} AS n1_processed, "
+    f"{sqlparts.filled('n2', 'log_numeric')} AS n2_processed FROM tr")
+
+TRAINING_CATEGORICAL_SLOTS_SQL = (
+    f"WITH {sqlparts.training_layout_ctes()}\n"
+    f"SELECT bv.key AS imp_id, bv.block, vo.index AS slot, wd.width\n"
+    f"FROM ({sqlparts.block_values('tr', 'imp_id')}) bv\n"
+    f"JOIN vocab vo ON vo.block = bv.block AND vo.value = bv.value\n"
+    f"JOIN widths wd ON wd.block = bv.block\n"
+    f"WHERE bv.block IN ({', '.join(repr(c) for c in sqlparts.CLICK_V1.categorical)})")
+
+TRAINING_CROSS_SLOTS_SQL = (
+    f"WITH {sqlparts.training_layout_ctes()}\n"
+    f"SELECT bv.key AS imp_id, bv.block, bv.value, vo.index AS slot, wd.width\n"
+    f"FROM ({sqlparts.block_values('tr', 'imp_id')}) bv\n"
+    f"JOIN vocab vo ON vo.block = bv.block AND vo.value = bv.value\n"
+    f"JOIN widths wd ON wd.block = bv.block\n"
+    f"WHERE bv.block IN ({', '.join(repr(c.name) for c in sqlparts.CLICK_V1.crosses)})")
+
+TRAINING_SPARSE_VECTORS_SQL = (
+    f"WITH {sqlparts.training_layout_ctes()}, means AS ({sqlparts.numeric_means('tr')})\n"
+    f"SELECT key AS imp_id, slot, value FROM ({sqlparts.sparse_vectors('tr', 'imp_id')}) s")
+
+REQUEST_SPARSE_VECTORS_SQL = (
+    f"WITH {sqlparts.training_layout_ctes()}, means AS ({sqlparts.numeric_means('tr')})\n"
+    f"SELECT key AS request_id, slot, value "
+    f"FROM ({sqlparts.sparse_vectors('score_requests', 'request_id')}) s")
+
+TRAINING_VECTOR_LAYOUT_SQL = (
+    f"WITH {sqlparts.training_layout_ctes()}\n"
+    f"SELECT CAST(wd.\"offset\" + vo.index AS INTEGER) AS slot, vo.block, vo.value, "
+    f"'one_hot' AS kind FROM vocab vo JOIN widths wd ON wd.block = vo.block "
+    f"AND wd.kind = 'one_hot'\n"
+    f"UNION ALL SELECT \"offset\", block, NULL, kind FROM widths WHERE kind <> 'one_hot'")
+
+TRAINING_BLOCK_WIDTHS_SQL = (
+    f"WITH {sqlparts.training_layout_ctes()}\n"
+    f"SELECT block, width, \"offset\" FROM widths")

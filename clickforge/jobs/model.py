@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,7 +84,9 @@ def site_rate_model(spark: SparkSession, folder: str) -> DataFrame:
     cfg = common.version(spark, folder, "v3")
     spec = common.spec(spark, folder, "v3")
     rows = common.training_impressions(spark, folder)
-    trained = training.train(rows, spec, cfg.settings())
+    # The rates are exact at the optimum, so solve this small model tightly.
+    settings = dataclasses.replace(cfg.settings(), gtol=1e-12)
+    trained = training.train(rows, spec, settings)
     site = spec.categorical[0]
     stats = rows.groupBy(site).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -104,3 +108,11 @@ def vector_width(spark: SparkSession, folder: str) -> int:
     spec = common.spec(spark, folder, "v1")
     model = common.v1_features(spark, folder)
     return feat.vector_width(spec, feat.vocabulary_stage(model).sizes)
+
+
+# Reference SQL (DuckDB): at the optimum of the unpenalised one-block site
+# model, each site's probability is its observed click rate.
+SITE_CLICK_RATE_SQL = """SELECT site_id, count(*) AS rows,
+  CAST(sum(CASE WHEN label = 1.0 THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+  sum(CASE WHEN label = 1.0 THEN 1 ELSE 0 END) / count(*) AS probability
+FROM ad_impressions WHERE label IN (0.0, 1.0) GROUP BY site_id"""

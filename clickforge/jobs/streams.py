@@ -143,3 +143,26 @@ def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
         out, ckpt)
     table = spark.read.parquet(out)
     return runner.keyed_latest(table, "request_id", [F.col("ingest_ts"), F.col("probability")])
+
+
+# Reference SQL (DuckDB) of the jobs above, over views named after the tables.
+
+ALL_IMPRESSIONS_SQL = "SELECT * FROM ad_impressions"
+
+HOURLY_CLICKS_SQL = """WITH r AS (
+  SELECT date_trunc('hour', event_ts) AS window_start, label,
+         ingest_ts > date_trunc('hour', event_ts) + INTERVAL 3 HOUR AS late
+  FROM ad_impressions WHERE label IN (0.0, 1.0))
+SELECT window_start,
+  CAST(sum(CASE WHEN NOT late THEN 1 ELSE 0 END) AS BIGINT) AS impressions,
+  CAST(sum(CASE WHEN NOT late AND label = 1.0 THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+  CAST(sum(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late_rows
+FROM r GROUP BY window_start"""
+
+HOURLY_REQUEST_DRIFT_SQL = """WITH known AS (
+  SELECT DISTINCT ad_id FROM ad_impressions WHERE label IN (0.0, 1.0))
+SELECT date_trunc('hour', event_ts) AS window_start, count(*) AS requests,
+  CAST(sum(CASE WHEN k.ad_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS unseen_ad_rows,
+  CAST(sum(CASE WHEN NULLIF(uid, '') IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS missing_uid_rows
+FROM score_requests s LEFT JOIN known k ON k.ad_id = s.ad_id
+GROUP BY 1"""

@@ -85,13 +85,17 @@ CLICK_V1 = FeatureSpec(
 def spec_from_rows(rows) -> FeatureSpec:
     """Build a spec from role rows (column_name, role, cross_name, position).
 
-    Inconsistent roles (a cross without exactly two columns, an unknown role,
-    no label) are recorded in ``problems`` as (column, role, problem).
+    A repeated row states the same role again and counts once.  Inconsistent
+    roles (a cross without exactly two columns, an unknown role, no label)
+    are recorded in ``problems`` as (column, role, problem).
     """
     by_role: dict[str, list[tuple[int, str]]] = {r: [] for r in ROLES}
     crosses: dict[str | None, list[tuple[int, str]]] = {}
     problems: list[tuple[str | None, str, str]] = []
+    unique = {}
     for r in rows:
+        unique.setdefault((r["column_name"], r["role"], r["cross_name"], r["position"]), r)
+    for r in unique.values():
         role = r["role"]
         if role == "cross":
             crosses.setdefault(r["cross_name"], []).append((int(r["position"]), r["column_name"]))
@@ -129,6 +133,7 @@ def role_rows(roles: DataFrame, version: str) -> list:
     """The role rows of one version (a configuration table of a few dozen rows)."""
     return (roles.where(F.col("model_version") == F.lit(version))
                  .select("column_name", "role", "cross_name", "position")
+                 .distinct()
                  .collect())
 
 
@@ -147,6 +152,8 @@ def check_roles(rows, table: DataFrame) -> list[tuple[str | None, str, str]]:
     all_null, cross_arity, no_label.  The data check is one aggregate pass
     over the categorical and cross columns that exist.
     """
+    rows = list({(r["column_name"], r["role"], r["cross_name"], r["position"]): r
+                 for r in rows}.values())
     spec = spec_from_rows(rows)
     problems: list[tuple[str | None, str, str]] = [
         p for p in spec.problems if p[2] in ("cross_arity", "no_label")]
