@@ -239,6 +239,9 @@ def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
     n, s = int(counts[0]), float(counts[1])
     if n == 0:
         raise ValueError("no training rows")
+    if s == 0 or s == n:
+        # One class only: the infimum is reached at w = 0 and b = -inf or +inf.
+        return LogisticFit(np.zeros(width), math.copysign(math.inf, s - 0.5), 0.0, 0.0, 0, n)
     rate = min(max(s / n, 1e-12), 1 - 1e-12)
     b = math.log(rate / (1 - rate))
     f, gw, gb, dw, coarse = prob.value_grad(w, b)
