@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.jobs import common
-from clickforge.operators.metrics import binned_auc, exact_auc
+from clickforge.operators.metrics import auc_summary, binned_auc
 from clickforge.plans import features as feat
 from clickforge.plans import training
 from clickforge.sources import tables
@@ -32,10 +32,8 @@ def training_auc(spark: SparkSession, folder: str) -> DataFrame:
     trained = common.fit_v1_on_impressions(spark, folder)
     scored = training.score(trained.model, common.training_impressions(spark, folder),
                             keep=["label"])
-    counts = scored.agg(F.count(F.lit(1)).alias("rows"),
-                        F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos")).first()
-    auc = exact_auc(scored)
-    return spark.createDataFrame([(int(counts["rows"]), int(counts["pos"] or 0), auc)],
+    auc, positives, negatives = auc_summary(scored)
+    return spark.createDataFrame([(positives + negatives, positives, auc)],
                                  "rows bigint, positives bigint, auc double")
 
 

@@ -253,7 +253,9 @@ def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
         it += 1
         # Preconditioned CG on H s = -g.
         gnorm = math.sqrt(float(gw @ gw) + gb * gb)
-        eta = min(0.1, math.sqrt(gnorm))
+        # Forcing term: superlinear convergence, but never solve the Newton
+        # system more accurately than the stopping tolerance needs.
+        eta = max(min(0.1, math.sqrt(gnorm)), 0.3 * gtol / gnorm)
         sw, sb = np.zeros(width), 0.0
         rw, rb = -gw.copy(), -gb
         zw, zb = prob.precondition(dw, coarse, rw, rb)
