@@ -9,6 +9,8 @@ and scoring loads that pipeline and never refits.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,6 +131,32 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
                                    F.lit(False)).alias("equal"))
 
 
+def model_save(spark: SparkSession, folder: str) -> DataFrame:
+    """Train v1 from its CSV lines, save it as the current model and list the saves.
+
+    Each row is one committed save at the v1 path; the newest is the model
+    that loading returns.
+    """
+    _, path = train_version(spark, folder, "v1")
+    return persistence.commit_log(spark, path)
+
+
+def model_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the current v1 model (training it first if none is saved) and list its stages."""
+    model = saved_v1(spark, folder)
+    rows = []
+    for i, st in enumerate(model.stages):
+        detail = ""
+        if hasattr(st, "sizes"):
+            detail = json.dumps(st.sizes)
+        elif hasattr(st, "numFeatures"):
+            detail = json.dumps({"features": st.numFeatures, "intercept": st.intercept})
+        elif st.hasParam("inputCols") and st.isDefined(st.getParam("inputCols")):
+            detail = json.dumps(st.getOrDefault(st.getParam("inputCols")))
+        rows.append((i, type(st).__name__, st.uid, detail))
+    return spark.createDataFrame(rows, "position int, stage string, uid string, detail string")
+
+
 def model_vocabulary_export(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabularies held by the saved v1 model: block, value, index."""
     vocab = feat.vocabulary_stage(saved_v1(spark, folder))

@@ -51,6 +51,8 @@ VOCABULARY_COLUMNS = ["block", "value", "count", "index"]
 DEFAULT_BROADCAST_LIMIT = 1_000_000
 # Spread factor for rows that skip the shuffle lookup, so they do not share one key.
 _SPREAD = 1024
+# Separator of block name and value in the joint lookup key.
+_KEY_SEP = "\u0000"
 
 
 def nominal_metadata(name: str, num_values: int) -> dict:
@@ -165,22 +167,27 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
         return that
 
     def _head(self) -> DataFrame:
-        """The ``broadcastLimit`` most frequent values of every block, keyed by (block, value).
+        """The ``broadcastLimit`` most frequent values of every block, one joint key each.
 
-        All blocks look up this one table, so the plan broadcasts it once and
-        reuses the broadcast for every block.
+        All blocks look up this one table through the key ``block + NUL +
+        value`` (block names hold no NUL, so keys never collide).  Because the
+        key is not a plain column equality, Catalyst infers no per-block
+        filter, every block's broadcast side is the same plan, and Spark
+        broadcasts it once for all blocks.
         """
         limit = self.getBroadcastLimit()
-        return F.broadcast(self.vocabulary.where(F.col("index") < F.lit(limit)).select(
-            F.col("block").alias("_vblock"), F.col("value").alias("_vkey"),
+        v = self.vocabulary
+        return F.broadcast(v.where(F.col("index") < F.lit(limit)).select(
+            F.concat(F.col("block"), F.lit(_KEY_SEP), F.col("value")).alias("_vjoin"),
             F.col("index").alias("_vhead")))
 
     def _lookup(self, df: DataFrame, head: DataFrame, block: str, out: str) -> DataFrame:
         k = self._sizes[block]
         limit = self.getBroadcastLimit()
         meta = nominal_metadata(out, k + 1)
-        df = df.withColumns({"_vblock": F.lit(block), "_vkey": known_category(block)})
-        df = df.join(head, on=["_vblock", "_vkey"], how="left")
+        df = df.withColumn("_vkey", known_category(block))
+        df = df.withColumn("_vjoin", F.concat(F.lit(block + _KEY_SEP), F.col("_vkey")))
+        df = df.join(head, on="_vjoin", how="left")
         found = F.col("_vhead")
         if k > limit:
             tail = self.vocabulary.where(
@@ -198,7 +205,7 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
             found = F.coalesce(F.col("_vhead"), F.col("_vtail"))
             df = df.drop("_vtail_key", "_vspread")
         index = F.coalesce(found, F.lit(k)).cast("double").alias(out, metadata=meta)
-        return df.withColumn(out, index).drop("_vblock", "_vkey", "_vhead", "_vtail")
+        return df.withColumn(out, index).drop("_vjoin", "_vkey", "_vhead", "_vtail")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = dataset

@@ -56,6 +56,11 @@ def current_run(spark: SparkSession, model_path: str) -> dict | None:
             "info": json.loads(r["info"] or "{}")}
 
 
+def commit_log(spark: SparkSession, model_path: str):
+    """Every committed save at ``model_path``: run_id, run_path, committed_at_ms, info."""
+    return spark.read.schema(COMMIT_SCHEMA).json(join_path(model_path, "commits"))
+
+
 def load_model(spark: SparkSession, model_path: str) -> PipelineModel:
     """Load the current model at ``model_path``."""
     run = current_run(spark, model_path)

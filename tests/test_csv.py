@@ -92,3 +92,14 @@ def test_scan_keeps_every_non_empty_line(spark, odd):
     lines = spark.read.parquet(f"{odd}/train_csv_lines.parquet")
     assert parsed.count() == lines.where("line <> ''").count()
     assert parsed.columns[0] == "line_id" and len(parsed.columns) == 13
+
+
+def test_csv_files_read_like_line_tables(spark, small, tmp_path):
+    lines = spark.read.parquet(f"{small}/train_csv_lines.parquet").orderBy("line_id")
+    texts = [r.line for r in lines.collect()]
+    path = tmp_path / "train.csv"
+    path.write_text("\n".join(texts) + "\n", encoding="utf-8")
+    from_files = csv_source.read_csv_files(spark, str(path))
+    from_lines = features.csv_scan_typed(spark, small).drop("line_id")
+    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(
+        map(tuple, from_lines.collect()), key=repr)
