@@ -5,6 +5,7 @@ from clickforge.functions.columns import (
     category_text,
     cross_text,
     empty_to_null,
+    hour_start,
     is_binary_label,
     known_category,
     log_plus_one,
@@ -18,6 +19,7 @@ __all__ = [
     "category_text",
     "cross_text",
     "empty_to_null",
+    "hour_start",
     "is_binary_label",
     "known_category",
     "log_plus_one",

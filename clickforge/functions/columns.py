@@ -86,3 +86,14 @@ def is_binary_label(c: str | Column) -> Column:
     """True exactly for labels 0.0 and 1.0 (null and NaN give false)."""
     x = _col(c).cast("double")
     return F.coalesce(x.isin(0.0, 1.0), F.lit(False))
+
+
+def hour_start(c: str | Column) -> Column:
+    """Start of the hour of a ``timestamp_ntz`` value, built from its own fields.
+
+    No session time zone is involved, unlike ``date_trunc``, which works on
+    zoned timestamps.
+    """
+    x = _col(c)
+    return F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x),
+                                F.lit(0), F.lit(0))

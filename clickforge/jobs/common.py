@@ -9,6 +9,7 @@ for that folder.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -99,10 +100,17 @@ def event_day(col: str = "event_ts"):
     return F.to_date(F.col(col))
 
 
-def split_by_day(df: DataFrame, first: str, last: str) -> DataFrame:
-    """Rows whose event day lies in [first, last]; the filter reaches the scan."""
-    day = event_day()
-    return df.where((day >= F.lit(first).cast("date")) & (day <= F.lit(last).cast("date")))
+def split_by_day(df: DataFrame, first: str, last: str, col: str = "event_ts") -> DataFrame:
+    """Rows whose event day lies in [first, last].
+
+    Written as a half-open timestamp range, so the scan can use it.
+    """
+    lo = dt.date.fromisoformat(first).isoformat() + " 00:00:00"
+    hi = (dt.date.fromisoformat(last) + dt.timedelta(days=1)).isoformat() + " 00:00:00"
+    ts = F.col(col)
+    # String literals cast to timestamp_ntz: no session time zone is involved.
+    return df.where((ts >= F.lit(lo).cast("timestamp_ntz"))
+                    & (ts < F.lit(hi).cast("timestamp_ntz")))
 
 
 def fit_v1_on_impressions(spark: SparkSession, folder: str,

@@ -79,7 +79,7 @@ def stream_hourly_ctr(spark: SparkSession, folder: str, lateness_hours: int = 2)
     out, ckpt = _paths(spark, folder, "hourly_ctr")
     src = runner.source_stream(spark, tables.table_path(folder, "ad_impressions"),
                                tables.IMPRESSIONS_SCHEMA)
-    start = F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz")
+    start = C.hour_start("event_ts")
     limit = start + F.expr(f"INTERVAL {1 + lateness_hours} HOURS")
     rows = (src.where(C.is_binary_label("label"))
                .select(start.alias("window_start"), F.col("label"),
@@ -111,7 +111,7 @@ def stream_unseen_by_window(spark: SparkSession, folder: str) -> DataFrame:
                                tables.REQUESTS_SCHEMA)
     joined = src.join(known, on="ad_id", how="left")
     rows = joined.select(
-        F.date_trunc("hour", F.col("event_ts")).cast("timestamp_ntz").alias("window_start"),
+        C.hour_start("event_ts").alias("window_start"),
         F.col("_known").isNull().alias("unseen"),
         C.known_category("uid").isNull().alias("missing_uid"))
     agg = rows.groupBy("window_start").agg(

@@ -73,8 +73,12 @@ def checked_labels(df: DataFrame, label: str) -> DataFrame:
 
 
 def binary_rows(df: DataFrame, label: str) -> DataFrame:
-    """Rows whose label is exactly 0.0 or 1.0; other rows are left out."""
-    return df.where(is_binary_label(label))
+    """Rows whose label is exactly 0.0 or 1.0; other rows are left out.
+
+    A plain IN predicate (null and NaN fail it), so the Parquet scan can skip
+    row groups with it.
+    """
+    return df.where(F.col(label).isin(0.0, 1.0))
 
 
 def train(df: DataFrame, spec: FeatureSpec, settings: SolverSettings = SolverSettings(),
