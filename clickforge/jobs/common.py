@@ -10,6 +10,7 @@ for that folder.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -130,3 +131,13 @@ def v1_features(spark: SparkSession, folder: str, rows: DataFrame | None = None)
     s = spec(spark, folder, "v1")
     rows = training_impressions(spark, folder) if rows is None else rows
     return feat.fit_features(rows, s)
+
+
+def in_parallel(tasks, workers: int = 4) -> list:
+    """Run independent Spark jobs from a few driver threads; results in task order.
+
+    Independent fits are many small jobs each; submitting several at once
+    lets the scheduler fill the executors that one fit leaves idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        return list(pool.map(lambda task: task(), tasks))

@@ -61,19 +61,23 @@ def train_model_version(spark: SparkSession, folder: str, name: str = "v1") -> D
 def train_all_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Train every configured version; one summary row each, written to a table.
 
-    A version that fails is reported with null width and objective and does
-    not stop the others.
+    The versions are fitted side by side.  A version that fails is reported
+    with null width and objective and does not stop the others.
     """
     common.start(spark)
-    out = []
-    for cfg in common.versions(spark, folder):
-        try:
-            trained, _ = train_version(spark, folder, cfg.model_version)
-            out.append((cfg.model_version, cfg.model_path, trained.fit.rows, trained.width,
-                        trained.fit.objective))
-        except Exception:  # a broken version must not stop the others
-            rows = common.training_table(spark, folder, cfg).select(F.lit(1).alias("one"))
-            out.append((cfg.model_version, cfg.model_path, rows.count(), None, None))
+
+    def one(cfg):
+        def task():
+            try:
+                trained, _ = train_version(spark, folder, cfg.model_version)
+                return (cfg.model_version, cfg.model_path, trained.fit.rows, trained.width,
+                        trained.fit.objective)
+            except Exception:  # a broken version must not stop the others
+                rows = common.training_table(spark, folder, cfg).select(F.lit(1).alias("one"))
+                return (cfg.model_version, cfg.model_path, rows.count(), None, None)
+        return task
+
+    out = common.in_parallel([one(cfg) for cfg in common.versions(spark, folder)])
     summary = spark.createDataFrame(out, SUMMARY_SCHEMA)
     target = common.model_location(spark, folder, "summaries/train_all_versions")
     summary.coalesce(1).write.mode("append").parquet(target)
