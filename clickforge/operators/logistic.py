@@ -84,8 +84,8 @@ def decoded(packed: DataFrame):
     job cost.
     """
     def to_arrays(r):
-        return (np.frombuffer(r[0], "<i4").astype(np.int64),
-                np.frombuffer(r[1], "<i4").astype(np.int64),
+        # Indices stay 32-bit: the cache holds 12 bytes per non-zero entry.
+        return (np.frombuffer(r[0], "<i4").copy(), np.frombuffer(r[1], "<i4").copy(),
                 np.frombuffer(r[2], "<f8").copy(), np.frombuffer(r[3], "<f8").copy())
 
     return packed.rdd.map(to_arrays)
