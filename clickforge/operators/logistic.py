@@ -285,13 +285,14 @@ def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
         slope = float(gw @ sw) + gb * sb
         step = 1.0
         accepted = False
-        for _ in range(30):
+        for _ls in range(30):
             nw, nb = w + step * sw, b + step * sb
             nf, ngw, ngb, ndw, ncoarse = prob.value_grad(nw, nb)
             if nf <= f + 1e-4 * step * slope or abs(nf - f) <= 1e-15 * max(1.0, abs(f)):
                 accepted = True
                 break
             step *= 0.5
+        _log.debug("newton %d: step=%.3g after %d trial(s)", it, step, _ls + 1)
         if not accepted:
             break
         w, b, f, gw, gb, dw, coarse = nw, nb, nf, ngw, ngb, ndw, ncoarse
