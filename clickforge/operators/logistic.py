@@ -42,6 +42,9 @@ from clickforge.workspace import ship_package
 # bytes; numpy reads them back without a copy.
 _log = logging.getLogger(__name__)
 
+# Largest relative residual accepted from the inner conjugate-gradient solve.
+_FORCING_CAP = 0.1
+
 PACKED_SCHEMA = "lengths binary, idx binary, val binary, y binary"
 
 
@@ -255,7 +258,7 @@ def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
         gnorm = math.sqrt(float(gw @ gw) + gb * gb)
         # Forcing term: superlinear convergence, but never solve the Newton
         # system more accurately than the stopping tolerance needs.
-        eta = max(min(0.1, math.sqrt(gnorm)), 0.3 * gtol / gnorm)
+        eta = max(min(_FORCING_CAP, math.sqrt(gnorm)), 0.3 * gtol / gnorm)
         sw, sb = np.zeros(width), 0.0
         rw, rb = -gw.copy(), -gb
         zw, zb = prob.precondition(dw, coarse, rw, rb)

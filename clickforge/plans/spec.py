@@ -71,7 +71,7 @@ class FeatureSpec:
             raise ValueError(f"invalid feature roles: {list(self.problems)}")
 
 
-# The original layout of the click model.
+# Version v1 of the click model, the default layout of ``feature_roles``.
 CLICK_V1 = FeatureSpec(
     label="label",
     categorical=("uid", "hour", "advertiser_id", "campaign_id", "ad_id", "site_id", "c1", "c2"),
