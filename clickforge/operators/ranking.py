@@ -24,7 +24,8 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
 
 def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
-                      out_col: str = "index") -> tuple[DataFrame, dict[tuple, int]]:
+                      out_col: str = "index",
+                      folder: str | None = None) -> tuple[DataFrame, dict[tuple, int]]:
     """Add the 0-based position of each row within its group, in ``order``.
 
     Rows are range-partitioned on (group, order) and sorted within each
@@ -36,12 +37,13 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
 
     Returns the indexed rows and the number of rows of every group.  The
     offset table has at most (partitions + groups) rows; callers use few
-    groups (such as feature blocks).
+    groups (such as feature blocks).  The tagged rows go to ``folder`` (a new
+    folder under the checkpoint folder by default); the result reads them.
     """
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark)
     keys = [F.col(c).asc() for c in group_cols] + list(order)
-    folder = f"{base.rstrip('/')}/ordered-{uuid.uuid4().hex}"
+    folder = folder or f"{base.rstrip('/')}/ordered-{uuid.uuid4().hex}"
     (df.repartitionByRange(*keys)
        .sortWithinPartitions(*keys)
        .withColumn("_rid", F.monotonically_increasing_id())

@@ -45,7 +45,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.columns import known_category
 from clickforge.operators.ranking import ordered_positions
-from clickforge.workspace import ensure_checkpoint_dir
+from clickforge.workspace import ensure_checkpoint_dir, remove_own_folder
 
 VOCABULARY_COLUMNS = ["block", "value", "count", "index"]
 DEFAULT_BROADCAST_LIMIT = 1_000_000
@@ -70,10 +70,11 @@ def count_values(df: DataFrame, blocks: list[str]) -> DataFrame:
                     .agg(F.count(F.lit(1)).alias("count")))
 
 
-def rank_values(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+def rank_values(counts: DataFrame, folder: str | None = None) -> tuple[DataFrame, dict[str, int]]:
     """Add each value's index within its block: count descending, then text."""
     ranked, sizes = ordered_positions(counts, ["block"],
-                                      [F.col("count").desc(), F.col("value").asc()], "index")
+                                      [F.col("count").desc(), F.col("value").asc()], "index",
+                                      folder=folder)
     return ranked, {g[0]: n for g, n in sizes.items()}
 
 
@@ -84,10 +85,16 @@ def fit_vocabulary(df: DataFrame, blocks: list[str]) -> tuple[DataFrame, dict[st
     written once under the checkpoint folder, and the size of each block.  A
     block with no known value is an error that names it.
     """
-    ranked, sizes = rank_values(count_values(df, blocks))
-    folder = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/vocabulary-{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    run = uuid.uuid4().hex
+    sorted_folder = f"{base}/vocabulary-sorted-{run}"
+    folder = f"{base}/vocabulary-{run}"
+    ranked, sizes = rank_values(count_values(df, blocks), folder=sorted_folder)
     ranked.select(*VOCABULARY_COLUMNS).write.parquet(folder)
-    vocab = df.sparkSession.read.parquet(folder)
+    # The sorted copy was only needed to number the values; this fit made it.
+    remove_own_folder(spark, sorted_folder)
+    vocab = spark.read.parquet(folder)
     empty = [b for b in blocks if sizes.get(b, 0) == 0]
     if empty:
         raise ValueError(

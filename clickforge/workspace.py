@@ -69,6 +69,14 @@ def dataset_root(spark: SparkSession, source_dir: str) -> str:
     return f"{output_root(spark)}/{tag}-{digest}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling code created itself in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join a (possibly URI) base path with relative parts using '/'."""
     out = base.rstrip("/")
