@@ -5,20 +5,25 @@ Objective, over n rows with labels y in {0, 1}:
     f(w, b) = (1/n) sum(ln(1 + e^m) - y m) + (reg / 2) |w|^2,   m = w.x + b
 
 The intercept b is not penalised.  Each outer iteration solves the Newton
-system H s = -g approximately with conjugate gradients preconditioned by
-the Hessian diagonal, then backtracks along s until the objective drops
-enough (Armijo).  Convergence is quadratic near the optimum, so the fit
-reaches a gradient of ``gtol`` (max-norm) in a handful of outer iterations
-even when features differ in scale by orders of magnitude, which slows a
-quasi-Newton method down.
+system H s = -g approximately with conjugate gradients, then backtracks
+along s until the objective drops enough (Armijo).  The preconditioner is
+the Hessian diagonal plus an exact solve on a small coarse space, one
+direction per feature group and one for the intercept: shifting a whole
+one-hot block against the intercept changes the loss very little, so
+those directions are the badly conditioned ones.  The inner solve is never
+more accurate than the stopping tolerance needs.  Convergence is quadratic
+near the optimum, so the fit reaches a gradient of ``gtol`` (max-norm) in a
+handful of outer iterations, even when features differ in scale by orders
+of magnitude, which slows a quasi-Newton method down.
 
 Work per pass is distributed: the training vectors are packed once into a
 few large arrays per task (Arrow batches turned into CSR-like numpy
 arrays) and cached as an RDD of numpy arrays, the per-partition state of an
 iterative solver.  Every pass is one Spark job whose tasks compute a
 partial gradient or Hessian-vector product with numpy; partial vectors are
-summed on the driver or by tree aggregation.  Only vectors of the model's width travel to the driver,
-as with any linear model trained in Spark.
+summed on the driver when small, or by tree aggregation.  Only vectors of
+the model's width travel to the driver, as with any linear model trained
+in Spark.
 """
 
 from __future__ import annotations
