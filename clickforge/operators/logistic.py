@@ -333,7 +333,14 @@ def train_logistic(df: DataFrame, features_col: str, label_col: str, width: int,
                    reg: float, max_iter: int = 100, gtol: float = 1e-8,
                    group: np.ndarray | None = None):
     """Pack, cache, fit and release; returns (LogisticFit, Spark model)."""
-    ship_package(df.sparkSession)
+    spark = df.sparkSession
+    ship_package(spark)
+    # Every pass runs one task per partition: a small input read as a couple
+    # of file splits is spread over all cores first (large inputs have more
+    # splits than cores and are left as they are).
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     data = decoded(pack(df, features_col, label_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = fit_logistic(data, width, reg, max_iter=max_iter, gtol=gtol, group=group)
