@@ -31,7 +31,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: White space and what follows it.  The four characters excepted aren't white space to SPLIT.
 _PIECES = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|[^\S\x1c-\x1f]++").findall
 #: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _FIRST_CHARACTER = 0x100  # of the 256 characters that stand for bytes
 
 
@@ -123,18 +123,24 @@ class Decoder:
         self.size = np.array([len(t) for t in tokens], np.int64)
         self.start = np.cumsum(self.size) - self.size
 
-    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of all tokens, and the end of each token among them."""
+    def decode(self, lists: pa.ListArray) -> list[bytes]:
+        """The bytes of each list of ids (null: none)."""
+        ids = lists.flatten().to_numpy()
         size = self.size[ids]
         end = np.cumsum(size)
         total = int(end[-1]) if len(end) else 0
-        return self.data[np.arange(total) + np.repeat(self.start[ids] - end + size, size)], end
+        data = self.data[np.arange(total) + np.repeat(self.start[ids] - end + size, size)]
+        count = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        cuts = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(count)])].tolist()
+        return [data[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tokens: list[bytes],
-                 *keep: str) -> DataFrame:
+                 *keep: str, decoded: bool = False) -> DataFrame:
     """The columns ``keep`` of ``docs`` and ``ids``, the tokens of ``text``.
 
+    ``decoded`` adds what the ids decode to, in a column of that name, to check a round trip.
+
     ``tokens`` (see ``read_ranks``) must hold every single byte, so every text can be
     encoded.  Null and empty texts have no tokens; repeated rows get equal results.
     """
@@ -142,17 +148,21 @@ def encode_texts(spark: SparkSession, docs: DataFrame, tokens: list[bytes],
     shared = spark.sparkContext.broadcast(tokens)
     kept = docs.select(*keep, F.coalesce("text", F.lit("")).alias("__text"))
 
+    names = [*keep, "ids", *["decoded"] * decoded]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 250):
+                part = batch.slice(at, 250)
                 ids = encoder.encode(part["__text"].to_pylist())
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 flat = pa.ListArray.from_arrays(offsets, np.concatenate(ids))
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), flat], [*keep, "ids"])
+                back = [pa.array(decoder.decode(flat), pa.binary())] if decoded else []
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in keep), flat, *back], names)
 
-    return kept.mapInArrow(encode, kept.drop("__text").schema.add("ids", ArrayType(IntegerType())))
+    schema = kept.drop("__text").schema.add("ids", ArrayType(IntegerType()))
+    return kept.mapInArrow(encode, schema.add("decoded", "binary") if decoded else schema)
 
 
 def decode_ids(spark: SparkSession, encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -163,14 +173,9 @@ def decode_ids(spark: SparkSession, encoded: DataFrame, tokens: list[bytes]) ->
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = Decoder(shared.value)
         for batch in batches:
-            lists = batch["ids"]
-            flat = lists.flatten().to_numpy()
-            data, end = decoder.decode(flat)
-            count = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-            cuts = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(count)])].tolist()
-            texts = [data[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(decoder.decode(batch["ids"]), pa.binary())],
+                [*batch.schema.names, "decoded"])
 
     schema = encoded.select("*").schema.add("decoded", "binary")
     return encoded.mapInArrow(decode, schema)
@@ -180,7 +185,7 @@ def document_tokens(spark: SparkSession, folder: str, ranks: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text made from them."""
     tokens = read_ranks(spark, ranks)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    both = decode_ids(spark, encode_texts(spark, docs, tokens, "doc_id"), tokens)
+    both = encode_texts(spark, docs, tokens, "doc_id", decoded=True)
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
                        .alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
