@@ -7,8 +7,8 @@ packed columns.  Spark still partitions, shuffles and retries the work; a bucket
 is one group of ``applyInArrow``.
 
 Numbers are stored as byte planes (all lowest bytes, then all second bytes, ...)
-without the planes that are zero everywhere, so small numbers take little room
-whatever their type.
+without the planes that are zero everywhere, and compressed, so numbers take about as
+much room as they differ.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from pyspark.sql import SparkSession
 from clickforge.llm.text import mix
 
 #: Records a task gathers before it sends them.
-FLUSH = 3_000_000
+FLUSH = 2_000_000
+#: Bytes below which an array isn't worth compressing.
+SMALL = 512
+_CODEC = pa.Codec("zstd", 1)
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets for a packed shuffle: a few for each shuffle partition, so they even out."""
-    return 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets of a packed shuffle: one for each shuffle partition on average."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -35,17 +38,23 @@ def pack(values: np.ndarray) -> bytes:
     v = np.ascontiguousarray(values).astype(np.int64 if values.dtype.kind == "i" else np.uint64)
     top = int(v.view(np.uint64).max()) if len(v) else 0
     width = max(1, (top.bit_length() + 7) // 8)
-    planes = v.view(np.uint8).reshape(-1, 8)[:, :width]
-    return bytes([width]) + np.ascontiguousarray(planes.T).tobytes()
+    planes = np.ascontiguousarray(v.view(np.uint8).reshape(-1, 8)[:, :width].T)
+    if planes.size < SMALL:
+        return bytes([width]) + planes.tobytes()
+    return (bytes([width | 128]) + planes.size.to_bytes(8, "little")
+            + _CODEC.compress(planes, asbytes=True))
 
 
 def unpack(data, dtype=np.uint64) -> np.ndarray:
     """The numbers given to ``pack``."""
     flat = np.frombuffer(data, np.uint8)
-    width = int(flat[0])
-    n = (len(flat) - 1) // width
-    out = np.zeros((n, 8), np.uint8)
-    out[:, :width] = flat[1:].reshape(width, n).T
+    width = int(flat[0]) & 127
+    planes = flat[1:]
+    if flat[0] & 128:
+        size = int.from_bytes(flat[1:9].tobytes(), "little")
+        planes = np.frombuffer(_CODEC.decompress(flat[9:], size), np.uint8)
+    out = np.zeros((len(planes) // width, 8), np.uint8)
+    out[:, :width] = planes.reshape(width, -1).T
     return out.view(np.uint64).ravel().astype(dtype, copy=False)
 
 

@@ -29,15 +29,15 @@ from clickforge.llm.packed import (FLUSH, HITS, HITS_SQL, binary_rows, bucket_co
 from clickforge.workspace import ship_package
 
 LAST_ID = (1 << 63) - 1
-_PROBES = pa.schema([("bucket", pa.int32()), ("key", pa.binary()), ("doc", pa.binary()),
+PROBES = pa.schema([("bucket", pa.int32()), ("key", pa.binary()), ("doc", pa.binary()),
                      ("pos", pa.binary()), ("found_doc", pa.binary()), ("found_pos", pa.binary())])
-_PROBES_SQL = ("bucket int, key binary, doc binary, pos binary, found_doc binary, "
+PROBES_SQL = ("bucket int, key binary, doc binary, pos binary, found_doc binary, "
                "found_pos binary")
 #: Bits of a window's hash that travel with a removal, to tell apart texts that share an id.
 _TAIL = np.uint64(0xFFFF)
 
 
-class _Probes:
+class Probes:
     """Gathers (key, doc, pos) records of a task and sends them by bucket of key.
 
     ``settle(key-run starts, docs, pos)`` returns two masks over the sorted records:
@@ -68,10 +68,10 @@ class _Probes:
             f, s = found[i:j], send[i:j]
             rows.append((b, pack_sorted(key[i:j][s]) if s.any() else None, pack(doc[i:j][s]),
                          pack(pos[i:j][s]), pack(doc[i:j][f]), pack(pos[i:j][f])))
-        yield from binary_rows(_PROBES, rows)
+        yield from binary_rows(PROBES, rows)
 
 
-def _read(table: pa.Table) -> tuple[np.ndarray, ...]:
+def read_probes(table: pa.Table) -> tuple[np.ndarray, ...]:
     """The sorted records of a bucket, and those that were settled before."""
     some = table.filter(table["key"].is_valid())
     key = column_values(some, "key", unpack_sorted)
@@ -145,7 +145,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Probes(buckets, _anchor_rule(block))
+        out = Probes(buckets, _anchor_rule(block))
         for batch in batches:
             ids = _doc_ids(batch)
             data, offs = tx.text_bytes(batch["text"])
@@ -161,7 +161,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
         yield from out.flush()
 
     def match(table: pa.Table) -> pa.Table:
-        key, doc, pos, fdoc, fpos = _read(table)
+        key, doc, pos, fdoc, fpos = read_probes(table)
         hit, _ = _anchor_rule(block)(run_starts(key), doc, pos)
         return pa.Table.from_batches(
             by_row(np.concatenate([fdoc, doc[hit]]), np.concatenate([fpos, pos[hit]]),
@@ -175,7 +175,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
 
     def extend(texts: pa.Table, hits: pa.Table) -> pa.Table:
         doc, pos = findings(hits)
-        ids, out, sent = _doc_ids(texts), _Probes(buckets, _earlier_rule), []
+        ids, out, sent = _doc_ids(texts), Probes(buckets, _earlier_rule), []
         data, offs = tx.text_bytes(texts["text"])
         for a, b in tx.blocks(offs):
             w = tx.words(data[offs[a]:offs[b]], offs[a:b + 1] - offs[a])
@@ -188,10 +188,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
             place = (at - w.first[of]).astype(np.int64) << 16 | (key[at] & _TAIL).astype(np.int64)
             sent += out.add(key[at], ids[a:b][of], place)
         sent += out.flush()
-        return pa.Table.from_batches(sent, _PROBES)
+        return pa.Table.from_batches(sent, PROBES)
 
     def earlier(table: pa.Table) -> pa.Table:
-        key, doc, pos, fdoc, fpos = _read(table)
+        key, doc, pos, fdoc, fpos = read_probes(table)
         later, _ = _earlier_rule(run_starts(key), doc, pos)
         return pa.Table.from_batches(
             by_row(np.concatenate([fdoc, doc[later]]), np.concatenate([fpos, pos[later]]),
@@ -221,9 +221,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, window: int =
                                      pa.array(kept, pa.string())], schema=kept_schema)
 
     keyed = texts.mapInArrow(id_buckets, "bucket int, doc_id long, text string")
-    hits = (texts.mapInArrow(probe, _PROBES_SQL).groupBy("bucket").applyInArrow(match, HITS_SQL))
+    hits = (texts.mapInArrow(probe, PROBES_SQL).groupBy("bucket").applyInArrow(match, HITS_SQL))
     repeats = (keyed.groupBy("bucket").cogroup(hits.groupBy("bucket"))
-               .applyInArrow(extend, _PROBES_SQL)
+               .applyInArrow(extend, PROBES_SQL)
                .groupBy("bucket").applyInArrow(earlier, HITS_SQL))
     return (keyed.groupBy("bucket").cogroup(repeats.groupBy("bucket"))
             .applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string"))
