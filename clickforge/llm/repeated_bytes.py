@@ -2,8 +2,10 @@
 
 1. Strings of ``GRAM`` bytes are sampled by their content and counted.  A window of
    ``length`` bytes that holds one that is unique can't be repeated.
-2. The remaining windows are cut into pieces by the smallest hash of a ``GRAM`` in them, so
-   equal windows of all documents meet in one bucket, whatever surrounds them.
+2. The remaining windows are cut into pieces by the string of ``GRAM`` bytes in them that has
+   the smallest hash, so equal windows of all documents meet in one bucket, whatever
+   surrounds them.  All windows of a piece hold that string at different places, so none of
+   them is repeated within the piece; a piece that has its hash alone needs no merging.
 3. Each task that sends pieces to a bucket is a shard.  Its Burrows-Wheeler transform has as
    letters the blocks of a quarter of ``length``, one for every byte offset, so four letters
    span a window.  The transforms of all shards are merged by refining their interleaving: each
@@ -36,12 +38,15 @@ GRAM = 64
 RATE = 64
 #: Letters that span a window.
 DEPTH = 4
+_PLACE = np.uint64((1 << 24) - 1)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PIECES = pa.schema([("bucket", pa.int32()), ("text", pa.binary()), ("size", pa.binary()),
-                     ("name", pa.binary()), ("piece", pa.binary()), ("row", pa.binary()),
+                     ("name", pa.binary()), ("key", pa.binary()), ("piece", pa.binary()), ("row", pa.binary()),
                      ("at", pa.binary())])
-_PIECES_SQL = ("bucket int, text binary, size binary, name binary, piece binary, row binary, "
-               "at binary")
+_PIECES_SQL = ("bucket int, text binary, size binary, name binary, key binary, piece binary, "
+               "row binary, at binary")
+#: Bytes of pieces that are merged at once, but for those with one hash.
+MERGED = 1 << 20
 
 
 def _twice(starts: np.ndarray, doc: np.ndarray, pos: np.ndarray) -> tuple:
@@ -90,13 +95,13 @@ def local_order(data: np.ndarray, first: np.ndarray, length: int) -> tuple[np.nd
     step = length // DEPTH
     size = np.diff(first)
     begin = np.concatenate([[0], np.cumsum(size + 1)])
-    of = np.repeat(np.arange(len(size)), size + 1)
-    inner = np.arange(begin[-1]) - begin[of]
+    of = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)
+    inner = (np.arange(begin[-1]) - np.repeat(begin[:-1], size + 1)).astype(np.int32)
     letter = np.zeros(begin[-1], np.uint64)
     whole = np.flatnonzero(inner + step <= size[of])
     at = whole - of[whole]
     letter[whole] = tx.span_hash(tx.prefix_hash(data), at, at + step) | np.uint64(1)
-    order = np.arange(begin[-1])
+    order = np.arange(begin[-1], dtype=np.int32)
     for k in range(DEPTH - 1, -1, -1):
         ahead = order + k * step
         key = np.where(inner[order] + k * step <= size[of[order]],
@@ -112,9 +117,9 @@ def merge_orders(before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     Returns, for each place of the merged order, its place in the shards laid end to end, and
     the first places of the groups that have their first ``DEPTH`` letters in common.
     """
-    shard = np.repeat(np.arange(len(before)), [len(b) for b in before])
+    shard = np.repeat(np.arange(len(before), dtype=np.int16), [len(b) for b in before])
     letters = np.concatenate(before)
-    group = np.zeros(len(shard), np.int64)
+    group = np.zeros(len(shard), np.int32)
     for _ in range(DEPTH):
         here = np.empty_like(letters)
         here[np.argsort(shard, kind="stable")] = letters
@@ -125,7 +130,7 @@ def merge_orders(before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         group[:ends] = 0
         new = np.ones(len(here), bool)
         new[1:] = (here[1:] != here[:-1]) | (group[1:] != group[:-1])
-        group = np.cumsum(new)
+        group = np.cumsum(new, dtype=np.int32)
     return np.argsort(np.argsort(shard, kind="stable"), kind="stable"), run_starts(group)
 
 
@@ -142,13 +147,13 @@ def repeated_windows(shards: list[tuple[np.ndarray, np.ndarray]], weights: list[
     for i, ((order, _), (_, first), w) in enumerate(zip(orders, shards, weights, strict=True)):
         size = np.diff(first)
         begin = np.concatenate([[0], np.cumsum(size + 1)])
-        of = np.searchsorted(begin, order, "right") - 1
+        of = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)[order]
         suffix.append(order - of)
-        weight.append(w[of])
-        valid.append(order - begin[of] + length <= size[of])
-        owner.append(np.full(len(order), i))
+        weight.append(w.astype(np.int32)[of])
+        valid.append(order + np.int32(length) <= (begin[1:] - 1).astype(np.int32)[of])
+        owner.append(np.full(len(order), i, np.int16))
     suffix, weight, owner, valid = (np.concatenate(x)[place] for x in (suffix, weight, owner, valid))
-    total = np.add.reduceat(np.where(valid, weight, 0), starts)
+    total = np.add.reduceat(np.where(valid, weight, 0), starts, dtype=np.int64)
     twice = valid & np.repeat(total > 1, np.diff(np.append(starts, len(valid))))
     out = []
     for i, (data, _) in enumerate(shards):
@@ -158,6 +163,44 @@ def repeated_windows(shards: list[tuple[np.ndarray, np.ndarray]], weights: list[
     return out
 
 
+def _repeated_runs(text: np.ndarray, often: np.ndarray, key: np.ndarray, size: np.ndarray,
+                   start: np.ndarray, shard: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of repeated windows in distinct pieces that are ordered by ``key``.
+
+    Returns the piece, the first window and the number of windows of each run, by piece.
+    """
+    heads = run_starts(key)
+    alone = np.zeros(len(key), bool)  # has no other piece to share a window with
+    alone[heads[np.diff(np.append(heads, len(key))) == 1]] = True
+    whole = np.flatnonzero(alone & (often > 1))
+    runs = [(whole, np.zeros(len(whole), np.int64), size[whole] - length + 1)]
+    rest = np.flatnonzero(~alone)
+    heads = run_starts(key[rest])
+    filled = np.cumsum(size[rest])
+    cuts, last = [0], 0
+    for h in heads[1:].tolist():
+        if filled[h - 1] - last >= MERGED:
+            cuts.append(h)
+            last = filled[h - 1]
+    for i, j in zip(cuts, [*cuts[1:], len(rest)], strict=True):
+        some = rest[i:j]
+        groups = [some[shard[some] == x] for x in np.unique(shard[some])]
+        shards = []
+        for g in groups:
+            first = np.concatenate([[0], np.cumsum(size[g])])
+            shards.append((text[np.arange(first[-1]) + np.repeat(start[g] - first[:-1], size[g])],
+                           first))
+        marks = repeated_windows(shards, [often[g] for g in groups], length) if groups else []
+        for g, (_, first), m in zip(groups, shards, marks, strict=True):
+            edge = np.diff(np.concatenate([[0], m.astype(np.int8), [0]]))
+            begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+            of = np.searchsorted(first, begin, "right") - 1
+            runs.append((g[of], begin - first[of], end - begin))
+    own, begin, windows = (np.concatenate(x) for x in zip(*runs, strict=True))
+    order = np.argsort(own, kind="stable")
+    return own[order], begin[order], windows[order]
+
+
 class _Pieces:
     """Gathers the pieces of a task and sends each distinct one once, by bucket."""
 
@@ -190,7 +233,7 @@ class _Pieces:
             some = b"".join(text[w:w + n].tobytes() for w, n in
                             zip(where[i:j][first].tolist(), size[i:j][first].tolist(), strict=True))
             out.append((b, codec.compress(some, asbytes=True), pack(size[i:j][first]),
-                        pack(name[i:j][first]), pack(piece), pack(row[i:j]), pack(at[i:j])))
+                        pack(name[i:j][first]), pack(key[i:j][first]), pack(piece), pack(row[i:j]), pack(at[i:j])))
         yield from binary_rows(_PIECES, out)
 
 
@@ -243,7 +286,7 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
         row, pos = findings(repeated)
         rows, out = texts["row"].to_numpy(), _Pieces(buckets)
         data, offs = tx.text_bytes(texts["text"])
-        for a, b in tx.blocks(offs):
+        for a, b in tx.blocks(offs, 1 << 20):
             first = offs[a:b + 1] - offs[a]
             part = data[offs[a]:offs[b]]
             key, at, running = _grams(part, first)
@@ -259,45 +302,42 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
             start, of = start[ok], of[ok]
             if not len(start):
                 continue
-            low = _smallest(key, length - GRAM + 1)[start]
+            # the first smallest string of a window: its value, then its place
+            place = np.arange(len(key), dtype=np.uint64) & _PLACE
+            low = _smallest(key & ~_PLACE | place, length - GRAM + 1)[start]
             new = np.ones(len(start), bool)
             new[1:] = (np.diff(start) != 1) | (low[1:] != low[:-1]) | (of[1:] != of[:-1])
             head = np.flatnonzero(new)
             size = np.diff(np.append(head, len(start))) + length - 1
             s = start[head]
-            out.add(part, tx.mix(low[head]), tx.span_hash(running, s, s + size), s, size,
+            out.add(part, tx.mix(low[head] & ~_PLACE), tx.span_hash(running, s, s + size), s, size,
                     rows[a:b][of[head]], s - first[of[head]])
         return pa.Table.from_batches(out.rows(), _PIECES)
 
     def merge(table: pa.Table) -> pa.Table:
-        seen: dict[int, int] = {}
-        shards, names, places, codec = [], [], [], pa.Codec("zstd", 1)
-        for r in table.to_pylist():
-            size, name = unpack(r["size"], np.int64), unpack(r["name"])
-            text = np.frombuffer(codec.decompress(r["text"], int(size.sum())), np.uint8)
-            fresh = np.array([n not in seen for n in name.tolist()], bool)
-            for n in name[fresh].tolist():
-                seen[n] = len(seen)
-            if fresh.any():
-                shards.append((text[np.repeat(fresh, size)],
-                               np.concatenate([[0], np.cumsum(size[fresh])])))
-            piece = np.array([seen[n] for n in name.tolist()], np.int64)
-            places.append((piece[unpack(r["piece"], np.int64)], unpack(r["row"], np.int64),
+        texts, parts, places, base = [], [], [], 0
+        codec = pa.Codec("zstd", 1)
+        for shard, r in enumerate(table.to_pylist()):
+            size, count = unpack(r["size"], np.int64), sum(len(p[0]) for p in parts)
+            start = np.cumsum(size) - size + base
+            base += int(size.sum())
+            texts.append(np.frombuffer(codec.decompress(r["text"], int(size.sum())), np.uint8))
+            parts.append((unpack(r["name"]), unpack(r["key"]), size, start,
+                          np.full(len(size), shard)))
+            places.append((unpack(r["piece"], np.int64) + count, unpack(r["row"], np.int64),
                            unpack(r["at"], np.int64)))
-            names.append(int(fresh.sum()))
+        name, key, size, start, shard = (np.concatenate(x) for x in zip(*parts, strict=True))
         piece, row, at = (np.concatenate(x) for x in zip(*places, strict=True))
-        often = np.bincount(piece, minlength=len(seen))
-        weights = np.split(often, np.cumsum([n for n in names if n])[:-1])
-        runs, base = [], 0
-        for (_, first), marks in zip(shards, repeated_windows(shards, weights, length), strict=True):
-            edge = np.diff(np.concatenate([[0], marks.astype(np.int8), [0]]))
-            begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-            of = np.searchsorted(first, begin, "right") - 1
-            runs.append((of + base, begin - first[of], end - begin))
-            base += len(first) - 1
-        own, begin, size = (np.concatenate(x) for x in zip(*runs, strict=True))
+        _, once, same = np.unique(name, return_index=True, return_inverse=True)
+        order = np.argsort(key[once], kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        piece, once = rank[same.ravel()[piece]], once[order]
+        own, begin, windows = _repeated_runs(
+            np.concatenate(texts), np.bincount(piece, minlength=len(once)),
+            *(x[once] for x in (key, size, start, shard)), length)
         which, run = of_rows(own, np.arange(len(own)), piece)
-        found = (at[which] + begin[run]) << 16 | size[run]
+        found = (at[which] + begin[run]) << 16 | windows[run]
         return pa.Table.from_batches(by_row(row[which], found, buckets), HITS)
 
     kept_schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
