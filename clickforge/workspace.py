@@ -3,7 +3,7 @@
 Everything lives under one shared folder so that every executor and a later
 process can read it:
 
-* ``clickforge.output.root`` when the session sets it;
+* ``spark.clickforge.output.root`` when the session sets it;
 * otherwise ``<spark.checkpoint.dir>/clickforge``, the shared folder the
   cluster names for checkpoints;
 * a local session without either gets a fresh temporary folder, which is also
@@ -20,7 +20,7 @@ import threading
 
 from pyspark.sql import SparkSession
 
-OUTPUT_ROOT_CONF = "clickforge.output.root"
+OUTPUT_ROOT_CONF = "spark.clickforge.output.root"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -65,7 +65,8 @@ def dataset_root(spark: SparkSession, source_dir: str) -> str:
     """Output folder for one input folder, so models of different inputs never mix."""
     norm = source_dir.rstrip("/")
     tag = os.path.basename(norm) or "data"
-    digest = hashlib.sha1(os.path.abspath(norm).encode("utf-8")).hexdigest()[:10]
+    place = norm if "://" in norm else os.path.abspath(norm)  # a URI doesn't depend on the folder
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:10]
     return f"{output_root(spark)}/{tag}-{digest}"
 
 

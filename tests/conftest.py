@@ -32,7 +32,7 @@ def spark():
                .config("spark.driver.memory", "6g")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("clickforge.output.root", os.path.join(scratch, "output"))
+               .config("spark.clickforge.output.root", os.path.join(scratch, "output"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
