@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from clickforge.jobs import versions
 folder, root, ckpt, out = sys.argv[1:5]
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
-         .config("clickforge.output.root", root).config("spark.checkpoint.dir", ckpt)
+         .config("spark.clickforge.output.root", root).config("spark.checkpoint.dir", ckpt)
          .getOrCreate())
 versions.score_with_saved_model(spark, folder).toPandas().to_parquet(out)
 spark.stop()
@@ -29,7 +29,7 @@ def test_fresh_process_scores_like_the_fitting_process(spark, small):
     versions.train_click_model(spark, small)
     here = versions.score_with_saved_model(spark, small).toPandas()
     out = os.path.join(tempfile.mkdtemp(prefix="clickforge-score-"), "scores.parquet")
-    root = spark.conf.get("clickforge.output.root")
+    root = spark.conf.get("spark.clickforge.output.root")
     env = dict(os.environ)
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env["PYTHONPATH"] = repo + os.pathsep + env.get("PYTHONPATH", "")
