@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.llm.secrets import SPANS, span_text
+from clickforge.llm.secrets import SPANS, span_count, span_text
 from clickforge.workspace import ship_package
 
 #: Kinds in the order in which spans are listed.
@@ -207,8 +207,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document, with counts and a digest of the four main kinds."""
     found = find_personal_data(spark, spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
-    counts = [F.size(F.filter("personal", lambda x, k=k: x["kind"] == k)).cast("long")
-              .alias(f"n_{k}") for k in BASE_KINDS]
+    counts = [span_count("personal", k).alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts,
                         F.sha2(span_text("personal", BASE_KINDS), 256).alias("base_sha256"),
                         span_text("personal").alias("spans"))

@@ -131,12 +131,16 @@ def span_text(spans: str, kinds: tuple[str, ...] = ()):
         ":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
 
 
+def span_count(spans: str, kind: str):
+    """How many of an array of spans are of one kind."""
+    return F.size(F.filter(spans, lambda x: x["kind"] == kind)).cast("long")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, with counts and a digest of the three main kinds."""
     found = find_secrets(spark, spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
     main = tuple(r.name for r in (ASSIGNED, ACCESS_KEY, HEX_VALUE))
-    counts = [F.size(F.filter("secrets", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}")
-              for k in main]
+    counts = [span_count("secrets", k).alias(f"n_{k}") for k in main]
     return found.select("doc_id", *counts,
                         F.sha2(span_text("secrets", main), 256).alias("base_sha256"),
                         span_text("secrets").alias("spans"))
