@@ -73,13 +73,27 @@ def measured(docs: DataFrame) -> DataFrame:
 
 def _usual_ranges(rows: DataFrame, by: list[str]) -> DataFrame:
     """Lower and upper bound of each measure for every group."""
-    sketches = rows.groupBy(*by).agg(*(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+    sketches = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n_rows"),
+                                     *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
     bounds = []
     for measure, slack in MEASURES.items():
         low, high = (F.kll_sketch_get_quantile_double(measure, F.lit(q)) for q in (0.25, 0.75))
         beyond = REACH * (high - low) + slack
         bounds += [(low - beyond).alias(f"{measure}_low"), (high + beyond).alias(f"{measure}_high")]
-    return sketches.select(*by, *bounds)
+    return sketches.select(*by, "n_rows", *bounds)
+
+
+def _with_ranges(rows: DataFrame, ranges: DataFrame, by: list[str], total: int) -> DataFrame:
+    """``rows`` with the ranges of their groups, without one task for a large group.
+
+    A group is large with more than an even share of the ``total`` rows for a shuffle partition.
+    There are fewer such groups than partitions, so their ranges are broadcast.
+    """
+    share = total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = F.broadcast(ranges.where(F.col("n_rows") > share))
+    return rows.join(large, by).unionByName(
+        rows.join(large, by, "left_anti")
+        .join(ranges.where(F.col("n_rows") <= share), by, "left"))
 
 
 def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -99,11 +113,13 @@ def judge_quality(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
         "mean_word": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
         "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))}).checkpoint()
-    ranges = _usual_ranges(rows.where("not base_failed"), ["lang", "source"])
+    by = ["lang", "source"]
+    ranges = _usual_ranges(rows.where("not base_failed"), by).checkpoint()
+    total = ranges.agg(F.sum("n_rows")).first()[0] or 0
     usual = F.lit(True)
     for m in MEASURES:
         usual &= F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high"))
-    return (rows.join(ranges, ["lang", "source"], "left")
+    return (_with_ranges(rows, ranges, by, total)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.coalesce(usual, F.lit(True))).alias("kept")))
