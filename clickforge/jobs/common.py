@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clickforge.plans import features as feat
 from clickforge.plans import training
-from clickforge.plans.spec import FeatureSpec, spec_for_version
+from clickforge.plans.spec import FeatureSpec, require_columns, spec_for_version
 from clickforge.sources import csv as csv_source
 from clickforge.sources import tables
 from clickforge.workspace import dataset_root, join_path, ship_package
@@ -87,14 +87,30 @@ def parsed_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_source.parse_lines(tables.csv_lines(spark, folder))
 
 
-def training_table(spark: SparkSession, folder: str, cfg: VersionConfig) -> DataFrame:
-    """Training rows of a version: every parsed CSV line (a bad label fails the
-    job), or the impressions with a 0/1 label."""
-    if cfg.train_table == "train_csv_lines":
-        return training.checked_labels(parsed_csv(spark, folder), "label")
-    if cfg.train_table == "ad_impressions":
-        return training_impressions(spark, folder)
-    raise ValueError(f"unknown training table {cfg.train_table!r}")
+def source_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """Typed rows of a training source.
+
+    ``source`` names a table of ``folder``; with a slash in it, it is the path or URI of a folder
+    of headerless CSV files.
+    """
+    if "/" in source:
+        return csv_source.read_csv_files(spark, source)
+    if source == "train_csv_lines":
+        return parsed_csv(spark, folder)
+    return tables.read_table(spark, folder, source)
+
+
+def training_table(spark: SparkSession, folder: str, source: str, spec: FeatureSpec) -> DataFrame:
+    """Training rows of a source whose schema suits the roles.
+
+    CSV must have a label of 0 or 1 in every row (another one fails the job); of other tables,
+    the rows that have one are used.
+    """
+    table = source_table(spark, folder, source)
+    require_columns(spec, table.schema)
+    if "/" in source or source == "train_csv_lines":
+        return training.checked_labels(table, spec.label)
+    return training.binary_rows(table, spec.label)
 
 
 def event_day(col: str = "event_ts"):

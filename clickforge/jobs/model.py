@@ -101,13 +101,6 @@ def prediction_rate_by_site(spark: SparkSession, folder: str) -> DataFrame:
                                          F.avg("probability").alias("mean_probability"))
 
 
-def vector_width(spark: SparkSession, folder: str) -> int:
-    """Width of the v1 vector fitted on the training rows (used by sizing reports)."""
-    spec = common.spec(spark, folder, "v1")
-    model = common.v1_features(spark, folder)
-    return feat.vector_width(spec, feat.vocabulary_stage(model).sizes)
-
-
 # Reference SQL (DuckDB): at the optimum of the unpenalised one-block site
 # model, each site's probability is its observed click rate.
 SITE_CLICK_RATE_SQL = """SELECT site_id, count(*) AS rows,

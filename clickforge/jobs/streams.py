@@ -16,13 +16,10 @@ from clickforge.functions import columns as C
 from clickforge.jobs import common
 from clickforge.jobs.monitoring import validation_status
 from clickforge.jobs.versions import saved_v1
-from clickforge.plans import training
+from clickforge.plans import persistence, training
 from clickforge.sources import tables
 from clickforge.streaming import runner
-from clickforge.workspace import dataset_root
-
-# Known ads are looked up by broadcast join up to this many distinct ads.
-KNOWN_ADS_BROADCAST_LIMIT = 2_000_000
+from clickforge.workspace import dataset_root, join_path, remove_own_folder
 
 
 def _paths(spark, folder, name):
@@ -98,31 +95,37 @@ def stream_hourly_ctr(spark: SparkSession, folder: str, lateness_hours: int = 2)
 def stream_unseen_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of the request stream: requests, unseen ads and missing users.
 
-    Known ads are the ads of the training rows, a static table joined to the
-    stream.  Every row counts however late it arrives: no watermark.
+    Known ads are the ads of the training rows, written to a table once per
+    run.  Each micro-batch is counted by hour and ad before it meets that
+    table, so a popular ad is one row per hour in the join.  The counts of all
+    batches are summed when read; every row counts however late it arrives.
     """
     common.start(spark)
-    out, ckpt = _paths(spark, folder, "unseen_by_window")
-    known = (common.training_impressions(spark, folder).select("ad_id").distinct()
-             .withColumn("_known", F.lit(True)))
-    if known.count() <= KNOWN_ADS_BROADCAST_LIMIT:
-        known = F.broadcast(known)
+    out, ckpt = _paths(spark, folder, "unseen_counts")
+    ads = join_path(dataset_root(spark, folder), "known-ads", persistence.new_run_id())
+    (common.training_impressions(spark, folder).select("ad_id").distinct()
+     .withColumn("known", F.lit(True)).write.parquet(ads))
+
+    def count(batch: DataFrame) -> DataFrame:
+        per_ad = batch.groupBy(C.hour_start("event_ts").alias("window_start"), "ad_id").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(C.known_category("uid").isNull()).alias("missing"))
+        unseen = F.when(F.col("known").isNull(), F.col("requests")).otherwise(F.lit(0))
+        return (per_ad.join(batch.sparkSession.read.parquet(ads), "ad_id", "left")
+                .groupBy("window_start").agg(
+                    F.sum("requests").alias("requests"), F.sum(unseen).alias("unseen_ad_rows"),
+                    F.sum("missing").alias("missing_uid_rows")))
+
     src = runner.source_stream(spark, tables.table_path(folder, "score_requests"),
                                tables.REQUESTS_SCHEMA)
-    joined = src.join(known, on="ad_id", how="left")
-    rows = joined.select(
-        C.hour_start("event_ts").alias("window_start"),
-        F.col("_known").isNull().alias("unseen"),
-        C.known_category("uid").isNull().alias("missing_uid"))
-    agg = rows.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(F.col("unseen").cast("long")).alias("unseen_ad_rows"),
-        F.sum(F.col("missing_uid").cast("long")).alias("missing_uid_rows"))
-    runner.upsert_log(agg, out, ckpt, mode="update")
+    runner.upsert_log(src, out, ckpt, mode="append", reduce=count)
+    remove_own_folder(spark, ads)
     log = runner.read_or_empty(spark, out, "window_start timestamp_ntz, requests bigint, "
                                            "unseen_ad_rows bigint, missing_uid_rows bigint, "
                                            "_batch bigint")
-    return runner.latest_by_key(log, ["window_start"])
+    # A batch that was tried twice has written its hours twice.
+    return (log.dropDuplicates(["window_start", "_batch"]).groupBy("window_start")
+            .agg(*[F.sum(c).alias(c) for c in ("requests", "unseen_ad_rows", "missing_uid_rows")]))
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:

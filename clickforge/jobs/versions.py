@@ -10,6 +10,7 @@ and scoring loads that pipeline and never refits.
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,22 +22,29 @@ from clickforge.plans import persistence, training
 from clickforge.plans.spec import check_roles, role_rows
 from clickforge.sources import tables
 
+_log = logging.getLogger(__name__)
+
 SUMMARY_SCHEMA = ("model_version string, model_path string, train_rows bigint, "
                   "width int, objective double")
 
 
-def train_version(spark: SparkSession, folder: str, name: str) -> tuple[training.Trained, str]:
-    """Fit version ``name`` on its own table and save it; returns the fit and the path."""
+def train_version(spark: SparkSession, folder: str, name: str, source: str | None = None,
+                  model_path: str | None = None) -> tuple[training.Trained, str]:
+    """Fit version ``name`` and save it; returns the fit and the path.
+
+    ``source`` and ``model_path`` replace the version's own table and path.
+    """
     common.start(spark)
     cfg = common.version(spark, folder, name)
     spec = common.spec(spark, folder, name)
     spec.require_valid()
-    rows = common.training_table(spark, folder, cfg)
+    source = source or cfg.train_table
+    rows = common.training_table(spark, folder, source, spec)
     trained = training.train(rows, spec, cfg.settings())
-    path = common.model_location(spark, folder, cfg.model_path)
+    path = common.model_location(spark, folder, model_path or cfg.model_path)
     persistence.save_model(spark, trained.model, path, info={
         "model_version": name, "train_rows": trained.fit.rows, "width": trained.width,
-        "objective": trained.fit.objective, "source": folder})
+        "objective": trained.fit.objective, "source": source})
     return trained, path
 
 
@@ -58,6 +66,24 @@ def train_model_version(spark: SparkSession, folder: str, name: str = "v1") -> D
                         "coefficient")
 
 
+def train_from_source(spark: SparkSession, folder: str, source: str,
+                      model_path: str = "models/from_source") -> DataFrame:
+    """Train v1 from any table or CSV folder, save it under its own path, list its coefficients."""
+    trained, _ = train_version(spark, folder, "v1", source, model_path)
+    return _coefficients(spark, trained, common.spec(spark, folder, "v1"))
+
+
+def _usable_rows(spark: SparkSession, folder: str, cfg: common.VersionConfig) -> int | None:
+    """Training rows of a version that could not be trained; null if they cannot be read."""
+    try:
+        rows = common.source_table(spark, folder, cfg.train_table)
+        return (rows if cfg.train_table == "train_csv_lines"
+                else training.binary_rows(rows, "label")).count()
+    except Exception:
+        _log.exception("cannot read the training table of version %s", cfg.model_version)
+        return None
+
+
 def train_all_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Train every configured version; one summary row each, written to a table.
 
@@ -73,8 +99,9 @@ def train_all_versions(spark: SparkSession, folder: str) -> DataFrame:
                 return (cfg.model_version, cfg.model_path, trained.fit.rows, trained.width,
                         trained.fit.objective)
             except Exception:  # a broken version must not stop the others
-                rows = common.training_table(spark, folder, cfg).select(F.lit(1).alias("one"))
-                return (cfg.model_version, cfg.model_path, rows.count(), None, None)
+                _log.exception("version %s failed", cfg.model_version)
+                return (cfg.model_version, cfg.model_path, _usable_rows(spark, folder, cfg),
+                        None, None)
         return task
 
     out = common.in_parallel([one(cfg) for cfg in common.versions(spark, folder)])
@@ -88,10 +115,7 @@ def role_spec_check(spark: SparkSession, folder: str, name: str = "v1") -> DataF
     """Every problem of a version's roles against its training table's schema and data."""
     cfg = common.version(spark, folder, name)
     rows = role_rows(tables.feature_roles(spark, folder), name)
-    if cfg.train_table == "train_csv_lines":
-        table = common.parsed_csv(spark, folder)
-    else:
-        table = tables.read_table(spark, folder, cfg.train_table)
+    table = common.source_table(spark, folder, cfg.train_table)
     problems = check_roles(rows, table) if rows else [(None, "label", "no_label")]
     return spark.createDataFrame(
         [(name, c, r, p) for c, r, p in problems],
@@ -99,12 +123,9 @@ def role_spec_check(spark: SparkSession, folder: str, name: str = "v1") -> DataF
 
 
 def saved_v1(spark: SparkSession, folder: str) -> PipelineModel:
-    """The saved v1 model of this folder, training and saving it first if none exists."""
+    """The saved v1 model of this folder; an error if none has been saved."""
     cfg = common.version(spark, folder, "v1")
-    path = common.model_location(spark, folder, cfg.model_path)
-    if persistence.current_run(spark, path) is None:
-        train_version(spark, folder, "v1")
-    return persistence.load_model(spark, path)
+    return persistence.load_model(spark, common.model_location(spark, folder, cfg.model_path))
 
 
 def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,17 +139,19 @@ def score_with_saved_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     """Save v1 twice to its path, reload it, and compare the scores bit for bit.
 
-    Both models score the same rows in one plan (the reloaded model reads
-    the rows already scored by the in-memory one), so every request row is
+    The first scores are written to a table with their requests.  A new
+    session loads the model and scores that table, so every request row is
     compared with itself, repeated request ids included.
     """
     trained, path = train_version(spark, folder, "v1")
     persistence.save_model(spark, trained.model, path, info={"model_version": "v1"})
-    loaded = persistence.load_model(spark, path)
     requests = tables.requests(spark, folder)
     before = training.score(trained.model, requests, keep=requests.columns).withColumnRenamed(
         "probability", "probability_before").drop("margin", "prediction")
-    after = training.score(loaded, before, keep=["request_id", "probability_before"])
+    scored = common.model_location(spark, folder, f"tables/scored/{persistence.new_run_id()}")
+    before.write.parquet(scored)
+    fresh = spark.newSession()
+    after = training.score(persistence.load_model(fresh, path), fresh.read.parquet(scored), keep=["request_id", "probability_before"])
     return after.select("request_id", "probability_before",
                         F.col("probability").alias("probability_after"),
                         F.coalesce(F.col("probability_before") == F.col("probability"),
@@ -146,7 +169,7 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the current v1 model (training it first if none is saved) and list its stages."""
+    """Load the current v1 model and list its stages."""
     model = saved_v1(spark, folder)
     rows = []
     for i, st in enumerate(model.stages):

@@ -143,6 +143,7 @@ class _Problem:
         self.n = None
         self.group = group.astype(np.int64)
         self.groups = int(group.max()) + 1 if len(group) else 0
+        self.sent_group = self.sc.broadcast(self.group)
         self.group_sizes = np.bincount(self.group, minlength=self.groups).astype(float)
 
     def precondition(self, diag_w, coarse, rw, rb):
@@ -174,7 +175,7 @@ class _Problem:
         """
         W = self.width
         K = self.groups + 1
-        group = self.group
+        group = self.sent_group
         bw = self.sc.broadcast(w)
 
         def fn(lengths, idx, val, y):
@@ -184,7 +185,7 @@ class _Problem:
             d = p * (1.0 - p)
             loss = np.logaddexp(0.0, m) - y * m
             nrow = len(lengths)
-            coarse = np.bincount(rows * K + group[idx], weights=val,
+            coarse = np.bincount(rows * K + group.value[idx], weights=val,
                                  minlength=nrow * K).reshape(nrow, K)
             coarse[:, K - 1] = 1.0
             e = (coarse * d[:, None]).T @ coarse
@@ -335,12 +336,6 @@ def train_logistic(df: DataFrame, features_col: str, label_col: str, width: int,
     """Pack, cache, fit and release; returns (LogisticFit, Spark model)."""
     spark = df.sparkSession
     ship_package(spark)
-    # Every pass runs one task per partition: a small input read as a couple
-    # of file splits is spread over all cores first (large inputs have more
-    # splits than cores and are left as they are).
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
     data = decoded(pack(df, features_col, label_col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = fit_logistic(data, width, reg, max_iter=max_iter, gtol=gtol, group=group)

@@ -75,33 +75,36 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
 def bucket_bounds(df: DataFrame, col: str, buckets: int) -> list[float]:
     """Quantile boundaries of a numeric column, as Bucketizer splits."""
     probs = [i / buckets for i in range(1, buckets)]
-    qs = df.approxQuantile(col, probs, 0.001) if buckets > 1 else []
+    qs = df.approxQuantile(col, probs, min(0.001, 0.25 / buckets)) if buckets > 1 else []
     inner = sorted({float(q) for q in qs if q is not None and q == q})
     return [float("-inf"), *inner, float("inf")]
 
 
 def prefix_sums(df: DataFrame, order_col: str, sum_cols: list[str],
-                buckets: int = 64) -> DataFrame:
+                buckets: int = 64, by: tuple[str, ...] = ()) -> DataFrame:
     """For rows with distinct ``order_col`` values, add ``<c>_before`` for each
     column in ``sum_cols``: the sum of that column over rows with a smaller
-    order value.
+    order value.  With ``by`` (columns without nulls, of few values), order
+    values are distinct and sums run within each of their groups.
 
     Rows are split into quantile buckets of the order column; a window runs
     within each bucket and per-bucket totals (``buckets`` rows) give the
     offsets.  No task ever holds more than about one bucket.
     """
     splits = bucket_bounds(df, order_col, buckets)
-    b = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
-                   handleInvalid="keep")
-    bucketed = b.transform(df)
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[
+    if len(splits) == 2:
+        bucketed = df.withColumn("_bucket", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol=order_col, outputCol="_bucket",
+                              handleInvalid="keep").transform(df)
+    totals = bucketed.groupBy("_bucket", *by).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    wb = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *by, *[
         F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    wi = (Window.partitionBy("_bucket").orderBy(order_col)
+    wi = (Window.partitionBy("_bucket", *by).orderBy(order_col)
                 .rowsBetween(Window.unboundedPreceding, -1))
     inner = bucketed.select("*", *[
         F.coalesce(F.sum(c).over(wi), F.lit(0)).alias(f"_i_{c}") for c in sum_cols])
-    out = inner.join(F.broadcast(offsets), on="_bucket", how="inner")
+    out = inner.join(F.broadcast(offsets), on=["_bucket", *by], how="inner")
     return out.select(*df.columns, *[
         (F.col(f"_o_{c}") + F.col(f"_i_{c}")).alias(f"{c}_before") for c in sum_cols])

@@ -1,49 +1,21 @@
-"""Heavy hitters of categorical blocks with a deterministic error bound.
+"""Heavy hitters of categorical blocks with a bounded error.
 
-Each task summarises its rows with the Misra-Gries reduction: it counts the
-values of every block in each Arrow batch, merges the counts into its
-summary, subtracts the (k+1)-th largest count and keeps the at most k values
-still positive.  Memory per task is bounded by k plus one batch.  Summing the task summaries by
-(block, value) underestimates any value's count by at most n / (k + 1), where
-n is the number of rows, whatever the split into tasks.  Only k values per
-block and task are shuffled, however many distinct values a block has.
+Spark's frequent-items sketch keeps a fixed number of counters for each block, in every task and
+in the merged result, however many distinct values a block has.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickforge.workspace import ship_package
 
-SUMMARY_SCHEMA = "block string, value string, count long"
+def frequent_values(entries: DataFrame, most: int = 400, counters: int = 10_000) -> DataFrame:
+    """(block, value, count) of up to ``most`` leading values of each block of (block, value) rows.
 
-
-def misra_gries(entries: DataFrame, counters: int) -> DataFrame:
-    """(block, value, count) estimates from (block, value) rows; see the module doc."""
-    ship_package(entries.sparkSession)
-
-    def reduce(vc: pd.Series) -> pd.Series:
-        vc = vc.sort_values(ascending=False)
-        if len(vc) > counters:
-            cut = vc.iloc[counters]
-            vc = vc.iloc[:counters] - cut
-            vc = vc[vc > 0]
-        return vc
-
-    def summarise(batches):
-        counts: dict[str, pd.Series] = {}
-        for b in batches:
-            for block, part in b.groupby("block"):
-                vc = part["value"].value_counts()
-                if block in counts:
-                    vc = counts[block].add(vc, fill_value=0)
-                counts[block] = reduce(vc)
-        for block, vc in counts.items():
-            if len(vc):
-                yield pd.DataFrame({"block": block, "value": vc.index.astype(str),
-                                    "count": vc.to_numpy().astype("int64")})
-
-    summaries = entries.select("block", "value").mapInPandas(summarise, SUMMARY_SCHEMA)
-    return summaries.groupBy("block", "value").agg(F.sum("count").alias("count"))
+    The counts differ from the exact ones by less than 4 / ``counters`` of a block's rows.
+    """
+    top = F.expr(f"approx_top_k(value, {most}, {counters})")
+    return (entries.where("value is not null").groupBy("block").agg(top.alias("top"))
+            .select("block", F.explode("top").alias("e"))
+            .select("block", F.col("e.item").alias("value"), F.col("e.count").alias("count")))

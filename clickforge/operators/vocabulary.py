@@ -48,9 +48,9 @@ from clickforge.operators.ranking import ordered_positions
 from clickforge.workspace import ensure_checkpoint_dir, remove_own_folder
 
 VOCABULARY_COLUMNS = ["block", "value", "count", "index"]
-DEFAULT_BROADCAST_LIMIT = 1_000_000
-# Spread factor for rows that skip the shuffle lookup, so they do not share one key.
-_SPREAD = 1024
+DEFAULT_BROADCAST_LIMIT = 250_000
+# Longer values are looked up by a digest, which bounds the bytes of the broadcast table.
+_LONGEST_KEY = 64
 # Separator of block name and value in the joint lookup key.
 _KEY_SEP = "\u0000"
 
@@ -60,6 +60,12 @@ def nominal_metadata(name: str, num_values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": int(num_values), "name": name}}
 
 
+def _short_key(value: str):
+    """The value, or a digest of a long one behind a NUL."""
+    return F.when(F.octet_length(value) <= _LONGEST_KEY, F.col(value)).otherwise(
+        F.concat(F.lit(_KEY_SEP), F.sha2(F.col(value), 256)))
+
+
 def count_values(df: DataFrame, blocks: list[str]) -> DataFrame:
     """(block, value, count) for every known value of every block, in one pass."""
     entries = F.array(*[
@@ -185,7 +191,7 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
         limit = self.getBroadcastLimit()
         v = self.vocabulary
         return F.broadcast(v.where(F.col("index") < F.lit(limit)).select(
-            F.concat(F.col("block"), F.lit(_KEY_SEP), F.col("value")).alias("_vjoin"),
+            F.concat(F.col("block"), F.lit(_KEY_SEP), _short_key("value")).alias("_vjoin"),
             F.col("index").alias("_vhead")))
 
     def _lookup(self, df: DataFrame, head: DataFrame, block: str, out: str) -> DataFrame:
@@ -193,20 +199,20 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
         limit = self.getBroadcastLimit()
         meta = nominal_metadata(out, k + 1)
         df = df.withColumn("_vkey", known_category(block))
-        df = df.withColumn("_vjoin", F.concat(F.lit(block + _KEY_SEP), F.col("_vkey")))
+        df = df.withColumn("_vjoin", F.concat(F.lit(block + _KEY_SEP), _short_key("_vkey")))
         df = df.join(head, on="_vjoin", how="left")
         found = F.col("_vhead")
         if k > limit:
             tail = self.vocabulary.where(
                 (F.col("block") == F.lit(block)) & (F.col("index") >= F.lit(limit))).select(
-                F.col("value").alias("_vtail_key"), F.lit(0).alias("_vspread"),
+                F.col("value").alias("_vtail_key"), F.lit(0).cast("long").alias("_vspread"),
                 F.col("index").alias("_vtail"))
             originals = [F.col(c) for c in df.columns if not c.startswith("_v")]
             need = F.col("_vhead").isNull() & F.col("_vkey").isNotNull()
             df = df.withColumns({
                 "_vtail_key": F.when(need, F.col("_vkey")),
-                "_vspread": F.when(need, F.lit(0)).otherwise(
-                    F.pmod(F.xxhash64(*originals), F.lit(_SPREAD)) + F.lit(1)),
+                "_vspread": F.when(need, F.lit(0).cast("long")).otherwise(
+                    F.xxhash64(*originals)),
             })
             df = df.join(tail, on=["_vtail_key", "_vspread"], how="left")
             found = F.coalesce(F.col("_vhead"), F.col("_vtail"))

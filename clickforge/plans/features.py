@@ -2,12 +2,12 @@
 
 The stages, in order:
 
-1. ``CrossText`` for each cross (text of both members, null spelled out);
-2. ``CategoryVocabulary`` over the categorical columns and crosses;
-3. Spark's ``OneHotEncoder`` (one slot per known value, all zeros otherwise);
-4. ``PresenceFlags``, ``ToDouble`` and ``LogScale`` projections;
-5. Spark's ``Imputer`` with the mean over present values (null and NaN are
+1. ``PresenceFlags``, ``ToDouble`` and ``LogScale`` projections;
+2. Spark's ``Imputer`` with the mean over present values (null and NaN are
    missing), applied after the log, so values <= -1 are filled as missing;
+3. ``CrossText`` for each cross (text of both members, null spelled out);
+4. ``CategoryVocabulary`` over the categorical columns and crosses;
+5. Spark's ``OneHotEncoder`` (one slot per known value, all zeros otherwise);
 6. Spark's ``VectorAssembler`` into one sparse ``features`` vector.
 
 Everything is a projection or a join except the two fits (vocabulary and
@@ -117,9 +117,10 @@ def feature_stages(spec: FeatureSpec, features_col: str = FEATURES_COL,
     assembled = assembled_columns(spec)
     if not assembled:
         raise ValueError("feature spec has no feature column")
-    return [*cross_stages(spec),
+    # The numbers come first, so that the pass for their means runs through no lookup join.
+    return [*numeric_stages(spec),
+            *cross_stages(spec),
             *category_stages(spec, broadcast_limit=broadcast_limit),
-            *numeric_stages(spec),
             VectorAssembler(inputCols=assembled, outputCol=features_col, handleInvalid="error")]
 
 

@@ -47,7 +47,9 @@ def current_run(spark: SparkSession, model_path: str) -> dict | None:
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(join_path(model_path, "commits"))
         row = commits.orderBy(F.col("run_id").desc()).limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if not row:
         return None

@@ -129,6 +129,19 @@ def spec_from_rows(rows) -> FeatureSpec:
     )
 
 
+def require_columns(spec: FeatureSpec, schema: T.StructType) -> None:
+    """Fail, before any row is read, on a role whose column is missing or of the wrong type."""
+    types = {f.name: f.dataType for f in schema.fields}
+    numbers = [spec.label, *spec.numeric, *spec.log_numeric]
+    members = [c for cross in spec.crosses for c in (cross.left, cross.right)]
+    wrong = [f"{c} is missing" for c in dict.fromkeys(
+        [*numbers, *spec.categorical, *members, *spec.presence]) if c not in types]
+    wrong += [f"{c} is not numeric" for c in dict.fromkeys(numbers)
+              if c in types and not isinstance(types[c], T.NumericType)]
+    if wrong:
+        raise ValueError(f"feature roles do not fit the table: {', '.join(wrong)}")
+
+
 def role_rows(roles: DataFrame, version: str) -> list:
     """The role rows of one version (a configuration table of a few dozen rows)."""
     return (roles.where(F.col("model_version") == F.lit(version))

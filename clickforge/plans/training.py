@@ -102,6 +102,12 @@ def fit_classifier(features: PipelineModel, df: DataFrame, spec: FeatureSpec,
     if width > settings.max_width:
         raise ValueError(
             f"feature vector has {width} slots, above the limit of {settings.max_width}")
+    # Every solver pass runs one task per partition: a small input read as a couple of file
+    # splits is spread over all cores (large inputs have more splits than cores).  The raw rows
+    # are counted and moved, as they need no join yet.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     vectors = features.transform(df).select(feat.FEATURES_COL, spec.label)
     group = np.concatenate([
         np.full(w, g, dtype=np.int64)
@@ -167,6 +173,11 @@ def _softplus(m):
     return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
 
 
+def row_loss(margin: str, label: str):
+    """Log loss of a row, ln(1 + e^m) - y m, finite for every margin."""
+    return _softplus(F.col(margin)) - F.col(label) * F.col(margin)
+
+
 def objective_and_gradient(spark: SparkSession, model: PipelineModel, df: DataFrame,
                            spec: FeatureSpec, reg_param: float) -> dict:
     """Penalised mean objective and the largest |gradient| component at the model.
@@ -181,7 +192,7 @@ def objective_and_gradient(spark: SparkSession, model: PipelineModel, df: DataFr
         vector_to_array(F.col("rawPrediction"))[1].alias("m"))
     scored = scored.withColumn("r", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y"))
     totals = scored.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(_softplus(F.col("m")) - F.col("y") * F.col("m")).alias("loss"),
+                        F.sum(row_loss("m", "y")).alias("loss"),
                         F.sum("r").alias("r")).first()
     n = int(totals["n"])
     penalty = 0.5 * reg_param * float((w * w).sum())

@@ -46,8 +46,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
 
 def read_csv_files(spark: SparkSession, path: str,
                    schema: T.StructType = TRAIN_SCHEMA) -> DataFrame:
-    """Read headerless CSV files at ``path`` (any Hadoop URI) against ``schema``."""
-    reader = spark.read.schema(schema).option("header", "false")
+    """Read all headerless CSV files below ``path`` (any Hadoop URI) against ``schema``."""
+    reader = (spark.read.schema(schema).option("header", "false")
+              .option("recursiveFileLookup", "true"))
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
     return reader.csv(path)

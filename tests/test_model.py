@@ -8,9 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clickforge.jobs import common, evaluation, features, model, monitoring, versions
+from clickforge.jobs import common, evaluation, features, model, monitoring, served, versions
 from clickforge.plans import features as feat
-from clickforge.plans import training
+from clickforge.plans import persistence, training
+from clickforge.plans.spec import require_columns
 from clickforge.sources import tables
 
 
@@ -136,7 +137,50 @@ def test_csv_model_is_optimal_and_saved(spark, small):
     assert check["width"] == len(coefs) - 1
 
 
+def test_training_from_csv_files_checks_the_roles_first(spark, small, tmp_path):
+    lines = tables.csv_lines(spark, small).select("line")
+    lines.repartition(3).write.text(f"{tmp_path}/csv/a")
+    got = versions.train_from_source(spark, small, f"{tmp_path}/csv").toPandas()
+    want = versions.train_click_model(spark, small).toPandas()
+    both = got.merge(want, on="slot", suffixes=("", "_want"))
+    assert len(both) == len(got) == len(want)
+    assert (both.value.fillna("") == both.value_want.fillna("")).all()
+    assert np.abs(both.coefficient - both.coefficient_want).max() < 1e-3
+    table = spark.range(1).selectExpr("1.0 as label", "'text' as n1")
+    with pytest.raises(ValueError, match="n1 is not numeric"):
+        require_columns(common.spec(spark, small, "v1"), table.schema)
+
+
+def test_online_metrics_match_plain_ones(spark, small):
+    versions.train_click_model(spark, small)
+    scores = training.score(versions.saved_v1(spark, small), tables.requests(spark, small),
+                            ["request_id", "event_ts", "ad_id"]).toPandas()
+    clicks = tables.read_table(spark, small, "request_clicks").toPandas()
+    ads = set(common.parsed_csv(spark, small).toPandas().ad_id.dropna())
+    scores["y"] = scores.request_id.isin(clicks.request_id.dropna()).astype(float)
+    scores["segment"] = np.where(scores.ad_id.isin(ads), "seen_ad", "unseen_ad")
+    got = {(r.day, r.segment): r for r in served.online_metrics(spark, small).collect()}
+    groups = dict(list(scores.groupby([scores.event_ts.dt.date, "segment"])))
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        pos, neg = (rows.probability[rows.y == y].to_numpy() for y in (1.0, 0.0))
+        assert (got[key].requests, got[key].clicks) == (len(rows), len(pos))
+        assert got[key].log_loss == pytest.approx(
+            (np.logaddexp(0, rows.margin) - rows.y * rows.margin).mean())
+        if len(pos) and len(neg):
+            wins = (pos[:, None] > neg).sum() + 0.5 * (pos[:, None] == neg).sum()
+            assert got[key].auc == pytest.approx(wins / (len(pos) * len(neg)))
+        else:
+            assert got[key].auc is None
+
+
+def test_loading_without_a_saved_model_fails(spark, odd):
+    with pytest.raises(FileNotFoundError):
+        persistence.load_model(spark, common.model_location(spark, odd, "models/never_saved"))
+
+
 def test_saved_vocabulary_and_means_match_the_csv_rows(spark, small):
+    versions.train_click_model(spark, small)
     parsed = common.parsed_csv(spark, small).toPandas()
     vocab = versions.model_vocabulary_export(spark, small).toPandas()
     uid = parsed.uid.where(parsed.uid != "").dropna()

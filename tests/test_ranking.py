@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickforge.operators.metrics import binned_auc, exact_auc
 from clickforge.operators.ranking import ordered_positions, prefix_sums
-from clickforge.operators.sketches import misra_gries
+from clickforge.operators.sketches import frequent_values
 
 
 def test_positions_follow_the_global_order(spark):
@@ -51,8 +51,8 @@ def test_heavy_hitter_counts_stay_within_the_bound(spark):
     rng.shuffle(values)
     df = spark.createDataFrame([("b", v) for v in values], "block string, value string")
     df = df.repartition(7)
-    est = {r.value: r["count"] for r in misra_gries(df, 50).collect()}
+    est = {r.value: r["count"] for r in frequent_values(df, 50, 1000).collect()}
     n = len(values)
     exact = {v: values.count(v) for v in ("hot", "warm")}
     for v, c in exact.items():
-        assert c - n / 51 <= est[v] <= c
+        assert abs(est[v] - c) <= 4 * n / 1000

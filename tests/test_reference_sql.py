@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickforge.jobs import features, model, monitoring, streams
+from clickforge.jobs import features, model, monitoring, served, streams
 from tests.conftest import bag, data_dir, duckdb_rows
 
 CASES = {
@@ -41,6 +41,9 @@ CASES = {
     "uid_vocabulary_growth": (monitoring.uid_vocabulary_growth, monitoring.DAILY_UID_GROWTH_SQL),
     "unseen_category_rate": (monitoring.unseen_category_rate,
                              monitoring.UNSEEN_REQUEST_CATEGORIES_SQL),
+    "vocabulary_drift_by_day": (monitoring.vocabulary_drift_by_day,
+                                monitoring.DAILY_UNSEEN_CATEGORIES_SQL),
+    "label_served_requests": (served.label_served_requests, served.LABELLED_REQUESTS_SQL),
     "validate_impressions": (monitoring.validate_impressions, monitoring.LABEL_VALIDATION_SQL),
     "stream_ingest_impressions": (streams.stream_ingest_impressions,
                                   streams.ALL_IMPRESSIONS_SQL),

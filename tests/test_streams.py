@@ -70,6 +70,7 @@ def test_request_scores_keep_the_latest_copy(spark, small):
     from clickforge.jobs import versions
 
     folder, parts = _split_copy(spark, small, "score_requests", 2, "request_id")
+    versions.train_click_model(spark, folder)
     _deliver(folder, "score_requests", parts[0])
     streams.stream_score_requests(spark, folder)
     _deliver(folder, "score_requests", parts[1])
