@@ -81,7 +81,7 @@ def duckdb_rows(folder: str, sql: str):
 
     con = duckdb.connect()
     for table in ["ad_impressions", "score_requests", "train_csv_lines", "feature_roles",
-                  "model_versions"]:
+                  "model_versions", "request_clicks"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM "
                     f"read_parquet('{os.path.join(folder, table + '.parquet')}')")
     return con.execute(sql).fetchall()
