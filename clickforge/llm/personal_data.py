@@ -2,8 +2,8 @@
 
 One Aho-Corasick pass finds the few characters that every kind of personal data must hold:
 the at-sign of an e-mail address, the plus and digit of a phone number, a dot between
-digits, two neighbouring digits, the scheme mark of an address on the web and the letters
-that introduce a bank account.  Only there does a small parser for that kind expand to the
+digits, two digits with at most a space or hyphen between them, the scheme mark of an
+address on the web and the letters that introduce a bank account.  Only there does a small parser for that kind expand to the
 left and right and validate what it finds.  Matches of a kind do not overlap: the leftmost
 counts, and one that fails validation is dropped with the text that it covers.
 """
@@ -124,7 +124,8 @@ def _anchors() -> ahocorasick.Automaton:
         cues[f".{d}"] = [("ip", _ip)]
         cues[f"+{d}"] = [("phone", _phone)]
         for e in _DIGITS:
-            cues[d + e] = [("card", _card)]
+            for between in ("", " ", "-"):
+                cues[d + between + e] = [("card", _card)]
     for cue in ("IBAN", "Iban", "iban"):
         cues[cue] = [("iban", _iban)]
     out = ahocorasick.Automaton()
