@@ -30,6 +30,8 @@ _NUMBERS = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _GROUPS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}")
+#: How far after the start of its cue an account may begin, and its greatest length.
+_ACCOUNT_WITHIN, _ACCOUNT_LENGTH = 48, 64
 _LOGIN = re.compile(r"://([^\s/:@]+:[^\s/@]+)@")
 
 Span = tuple[int, int]
@@ -100,8 +102,8 @@ def _phone(text: str, at: int, done: int) -> tuple[int, list[Span]]:
 
 def _iban(text: str, at: int, done: int) -> tuple[int, list[Span]]:
     """The account number after its cue, by its check digits."""
-    found = _ACCOUNT.search(text, at, at + 48)
-    if not found:
+    found = _ACCOUNT.search(text, at, at + _ACCOUNT_WITHIN + _ACCOUNT_LENGTH)
+    if not found or found.start() >= at + _ACCOUNT_WITHIN:
         return done, []
     for end in range(found.end(), found.start() + 14, -1):
         number = text[found.start():end].replace(" ", "")
