@@ -2,7 +2,7 @@
 
 The most frequent words are symbols of the model; all other words fall into classes by their
 shape.  Hidden states emit symbols, and Baum-Welch training gathers expected counts from all
-partitions in each round.  The probability of a word that is not a symbol is that of its class
+partitions in each round, until the likelihood of the training texts stops rising.  The probability of a word that is not a symbol is that of its class
 times the share that the word's own count has in its class.  The forward recursion, scaled at
 each step, gives the exact likelihood of a text under the model.
 
@@ -34,7 +34,10 @@ CLASSES = 256
 #: Words whose counts are sent to the tasks (1 MB).
 FREQUENT = 1 << 16
 STATES = 6
-ROUNDS = 3
+#: Training ends when the last rounds, so many, have added less than this share of all that was
+#: gained over plain word frequencies, or less than ``LEAST_GAIN`` to the log10 of the probability
+#: of a word.  A share, since the likelihood rises slowly while the states are still alike.
+WATCHED, LEAST_SHARE, LEAST_GAIN = 4, 0.005, 1e-5
 #: Training cuts long texts into sequences of so many words.
 SEQUENCE = 256
 #: Hash of the end of a text, counted as a word.
@@ -135,7 +138,8 @@ class MarkovModel:
     @classmethod
     def initial(cls, states: int = STATES) -> MarkovModel:
         rng = np.random.default_rng(7)
-        emit = rng.random((SYMBOLS + CLASSES, states)) + 0.5
+        # states that differ clearly from the start separate in fewer rounds
+        emit = rng.exponential(size=(SYMBOLS + CLASSES, states)) + 0.05
         move = rng.random((states, states)) + 0.5 + np.eye(states)
         return cls(np.full(states, 1 / states), move / move.sum(axis=1, keepdims=True),
                    emit / emit.sum(axis=0))
@@ -158,42 +162,44 @@ class MarkovModel:
         back[order] = out
         return back
 
-    def expected_counts(self, symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Expected starts, moves and emissions of the sequences, in one array."""
+    def expected_counts(self, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
+        """Expected starts, moves and emissions of the sequences, in one array, and the log10 of
+        the probability of them all."""
         states = len(self.start)
         size = np.diff(first)
         order = np.argsort(-size, kind="stable")
         begin, size = first[:-1][order], size[order]
         steps = int(size[0]) if len(size) else 0
         active = np.searchsorted(-size, -np.arange(1, steps + 1), "right").tolist()
-        ahead, scales, seen = [], [], []
+        if not steps:
+            return np.zeros(states + states * states + self.emit.size), 0.0
+        where = np.concatenate([symbols[begin[:n] + t] for t, n in enumerate(active)])
+        at = np.cumsum([0, *active]).tolist()
+        emit = self.emit[where]
+        # the rows of a step lie together; a product with ones sums short rows quickly
+        ahead, scale, ones = np.empty_like(emit), np.empty((len(emit), 1)), np.ones((states, 1))
         state = np.repeat(self.start[None], len(size), axis=0)
         for t, n in enumerate(active):
-            emit = self.emit[symbols[begin[:n] + t]]
-            state = (state[:n] if t == 0 else state[:n] @ self.move) * emit
-            scale = state.sum(axis=1, keepdims=True)
-            state /= scale
-            ahead.append(state)
-            scales.append(scale)
-            seen.append(emit)
-        moves, behind = np.zeros((states, states)), None
-        posterior = [np.zeros((0, states))] * steps
-        for t in range(steps - 1, -1, -1):
-            after = np.ones((active[t], states))
-            if t + 1 < steps:
-                n = active[t + 1]
-                ahead_of = behind * seen[t + 1] / scales[t + 1]
-                moves += ahead[t][:n].T @ ahead_of
-                after[:n] = ahead_of @ self.move.T
-            behind = after
-            posterior[t] = ahead[t] * after
-        where = np.concatenate([symbols[begin[:n] + t] for t, n in enumerate(active)]
-                               or [np.zeros(0, np.int64)])
-        weight = np.concatenate(posterior or [np.zeros((0, states))])
+            now = slice(at[t], at[t + 1])
+            state = (state[:n] if t == 0 else state[:n] @ self.move) * emit[now]
+            scale[now] = state @ ones
+            state /= scale[now]
+            ahead[now] = state
+        emit /= scale
+        moves, back = np.zeros((states, states)), self.move.T.copy()
+        weight = ahead.copy()
+        behind = np.ones((active[-1], states))
+        for t in range(steps - 2, -1, -1):
+            n = active[t + 1]
+            ahead_of = behind * emit[at[t + 1]:at[t + 2]]
+            moves += ahead[at[t]:at[t] + n].T @ ahead_of
+            behind = np.ones((active[t], states))
+            behind[:n] = ahead_of @ back
+            weight[at[t]:at[t] + n] *= behind[:n]
         emits = np.stack([np.bincount(where, weight[:, s], minlength=len(self.emit))
                           for s in range(states)], axis=1)
-        starts = posterior[0].sum(axis=0) if steps else np.zeros(states)
-        return np.concatenate([starts, (moves * self.move).ravel(), emits.ravel()])
+        return (np.concatenate([weight[:active[0]].sum(axis=0), (moves * self.move).ravel(),
+                                emits.ravel()]), float(np.log10(scale).sum()))
 
     def updated(self, counts: np.ndarray) -> MarkovModel:
         """The model that fits the expected counts, with a little mass for everything."""
@@ -204,10 +210,19 @@ class MarkovModel:
                            emit / emit.sum(axis=0))
 
 
-def _train(rows: DataFrame, rounds: int) -> MarkovModel:
-    """Baum-Welch on the ``symbols`` of all rows."""
-    model = MarkovModel.initial()
-    for _ in range(rounds):
+def _rises(reached: list[float]) -> bool:
+    """Whether the likelihoods of the rounds so far still rise; the second is that of plain
+    word frequencies."""
+    if len(reached) < WATCHED + 2:
+        return True
+    return reached[-1] - reached[-1 - WATCHED] >= max(
+        LEAST_GAIN, LEAST_SHARE * (reached[-1] - reached[1]))
+
+
+def _train(rows: DataFrame) -> MarkovModel:
+    """Baum-Welch on the ``symbols`` of all rows until their likelihood stops rising."""
+    model, reached = MarkovModel.initial(), []
+    while _rises(reached):
         shared = rows.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch],
@@ -220,7 +235,8 @@ def _train(rows: DataFrame, rounds: int) -> MarkovModel:
                     cuts = [np.arange(a, b, SEQUENCE)
                             for a, b in zip(ends[:-1], ends[1:], strict=True)]
                     first = np.append(np.concatenate(cuts), ends[-1])
-                    total = total + shared.value.expected_counts(np.concatenate(texts), first)
+                    counts, likelihood = shared.value.expected_counts(np.concatenate(texts), first)
+                    total = total + np.concatenate([counts, [likelihood, ends[-1]]])
             if not isinstance(total, int):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)],
                                                  ["slot", "n"])
@@ -229,12 +245,13 @@ def _train(rows: DataFrame, rounds: int) -> MarkovModel:
                 .agg(F.sum("n").alias("n")).orderBy("slot").toArrow())
         if not sums.num_rows:
             break
-        model = model.updated(sums["n"].to_numpy())
+        counts = sums["n"].to_numpy()
+        reached.append(counts[-2] / counts[-1])
+        model = model.updated(counts[:-2])
     return model
 
 
-def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column,
-                rounds: int = ROUNDS) -> DataFrame:
+def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column) -> DataFrame:
     """Score every text by a model of those that are not ``held_out``.
 
     ``docs`` has ``doc_id`` and ``text``; ``held_out`` is a condition on its columns.  Returns
@@ -252,7 +269,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column,
     counts = count_words(texts.where("not held_out")).checkpoint()
     words = _vocabulary(counts)
     rows = _described(spark, texts, words).checkpoint()
-    model = _train(rows.where("not held_out"), rounds)
+    model = _train(rows.where("not held_out"))
     return _scored(spark, rows, _rare_counts(spark, rows, counts, words), words, model)
 
 
