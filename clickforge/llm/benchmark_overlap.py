@@ -2,7 +2,7 @@
 
 Windows of words are hashed under fixed masks that ignore some of their positions
 (spaced seeds), so a passage in which words were replaced still shares hashes with the
-original.  The hashes of the benchmark items are looked up for every window of every
+original.  The masks are chosen so that no allowed replacement hides a passage.  The hashes of the benchmark items are looked up for every window of every
 document; around each hit the two word sequences are laid over each other and compared.
 
 The benchmark is read in blocks of a bounded number of words.  Only such a block is sent to
@@ -12,6 +12,9 @@ the tasks, each of which runs over its documents once for each block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +24,41 @@ from pyspark.sql import functions as F
 from clickforge.llm import text as tx
 from clickforge.workspace import ship_package
 
-#: Compared positions are 1.  Each mask has six, so one to four replaced words are passed over.
-MASKS = ("1110111", "110100111", "1011001011")
+#: Most compared words of a mask, and most masks for a length; more of either cost more time.
+MASK_WORDS, MASKS = 6, 4
+#: Passages with more ways to replace words than this share a run of words as their mask.
+PLACEMENTS = 500
 #: Words of the items that are looked up at once (about 100 MB in each task).
 BLOCK_WORDS = 1_000_000
 _FILTER_BITS = 22
 
 
+@cache
+def covering_masks(size: int, percent: int) -> tuple[str, ...]:
+    """Masks of which one fits, somewhere, on equal words only, however the words are replaced.
+
+    ``percent`` of the ``size`` words of a passage stay equal.  Compared positions are 1.
+    """
+    equal = max(1, -(-percent * size // 100))
+    places = [sum(1 << k for k in c) for c in combinations(range(size), size - equal)] \
+        if comb(size, equal) <= PLACEMENTS else []
+    for weight in range(min(MASK_WORDS, equal), 1, -1) if places else ():
+        fits = {}
+        for span in range(weight, size + 1):
+            for inner in combinations(range(1, span - 1), weight - 2):
+                mask = 1 | 1 << (span - 1) | sum(1 << k for k in inner)
+                fits[f"{mask:b}"[::-1]] = {n for n, gone in enumerate(places) if any(
+                    not mask << k & gone for k in range(size - span + 1))}
+        left, chosen = set(range(len(places))), []
+        while left and len(chosen) < MASKS:
+            chosen.append(max(fits, key=lambda m: len(fits[m] & left)))
+            left -= fits[chosen[-1]]
+        if not left:
+            return tuple(chosen)
+    # replaced words cut a passage into one more run than they are; the longest has so many words
+    return ("1" * max(1, -(-equal // (size - equal + 1))),)
+
+
 def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """Hash of every window under a mask."""
     n = len(hashes) - len(mask) + 1
@@ -44,20 +75,23 @@ def _seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
 class ItemIndex:
     """The masked windows of a block of benchmark items.
 
-    Items shorter than the shortest mask are looked up whole; items of fewer than
+    Items shorter than ``window`` words have masks for their own length; items of fewer than
     ``least`` words identify nothing and are left out.
     """
 
-    def __init__(self, ids: list, texts: list[str | None], least: int = 5) -> None:
+    def __init__(self, ids: list, texts: list[str | None], window: int = 13,
+                 percent: int = 75, least: int = 5) -> None:
         data, offs = tx.text_bytes(pa.array(texts, pa.string()))
         w = tx.words(data, offs, lower=True)
         self.ids, self.words, self.first = ids, w.hash, w.first
         count = np.diff(w.first)
-        shortest = min(map(len, MASKS))
-        masks = [(m, count >= len(m)) for m in MASKS]
-        masks += [("1" * k, count == k) for k in range(least, shortest)]
+        passage = np.minimum(count, window)
+        masks: dict[str, np.ndarray] = {}
+        for size in np.unique(passage[count >= least]).tolist():
+            for mask in covering_masks(size, percent):
+                masks[mask] = masks.get(mask, False) | ((passage == size) & (count >= least))
         self.tables = []
-        for mask, chosen in masks:
+        for mask, chosen in masks.items():
             key = _seeds(w.hash, mask)
             ok = (tx.window_starts(w.first, len(mask)) & chosen[w.text_of()])[:len(key)]
             at = np.flatnonzero(ok)
@@ -88,6 +122,24 @@ class ItemIndex:
         both = np.unique(np.stack([np.concatenate(starts), np.concatenate(items)]), axis=1)
         return both[0], both[1]
 
+    def likely(self, w: tx.Words, starts: np.ndarray, items: np.ndarray, window: int,
+               percent: int) -> np.ndarray:
+        """Whether the whole item has enough equal words for a passage, for each hit."""
+        if not len(items):
+            return np.zeros(0, bool)
+        size = np.diff(self.first)[items]
+        out, ends = np.zeros(len(items), bool), np.cumsum(size)
+        cuts = np.unique(np.searchsorted(ends, np.arange(0, ends[-1], 2_000_000)))
+        for a, b in zip(cuts, [*cuts[1:], len(items)], strict=True):
+            n = size[a:b]
+            hit = np.repeat(np.arange(b - a), n)
+            k = np.arange(len(hit)) - np.repeat(np.cumsum(n) - n, n)
+            at = starts[a:b][hit] + k
+            inside = (at >= 0) & (at < len(w.hash))
+            equal = inside & (w.hash[np.where(inside, at, 0)] == self.words[self.first[items[a:b]][hit] + k])
+            out[a:b] = 100 * np.bincount(hit, equal, b - a) >= percent * np.minimum(n, window)
+        return out
+
     def overlap(self, w: tx.Words, start: int, item: int, text: int, window: int) -> tuple[int, int]:
         """Equal words in the best window of the item, and the window's length."""
         own = self.words[self.first[item]:self.first[item + 1]]
@@ -140,7 +192,7 @@ def find_benchmark_overlaps(spark: SparkSession, docs: DataFrame, items: DataFra
 
     out = None
     for ids, block in _item_blocks(items):
-        part = search(ItemIndex(ids, block))
+        part = search(ItemIndex(ids, block, window, percent))
         out = part if out is None else out.unionByName(part)
     return spark.createDataFrame([], names) if out is None else out
 
@@ -148,6 +200,8 @@ def find_benchmark_overlaps(spark: SparkSession, docs: DataFrame, items: DataFra
 def _passages(index: ItemIndex, w: tx.Words, window: int, percent: int) -> Iterator[tuple]:
     """(text, item id, equal words, window) of each text and item with a shared passage."""
     starts, items = index.hits(w)
+    likely = index.likely(w, starts, items, window, percent)
+    starts, items = starts[likely], items[likely]
     best: dict[tuple[int, int], tuple[int, int]] = {}
     size = np.diff(index.first)[items]
     # a hit lies in the text that holds the middle of the overlap; items may stick out
