@@ -17,7 +17,7 @@ from clickforge.sources import tables
 def logreg_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficient of every slot of the v1 model; slot -1 is the intercept."""
     trained = common.fit_v1_on_impressions(spark, folder)
-    return training.coefficient_table(spark, trained.model)
+    return training.coefficient_table(spark, trained.model, common.spec(spark, folder, "v1"))
 
 
 def logreg_score(spark: SparkSession, folder: str) -> DataFrame:

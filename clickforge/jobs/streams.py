@@ -19,7 +19,7 @@ from clickforge.jobs.versions import saved_v1
 from clickforge.plans import persistence, training
 from clickforge.sources import tables
 from clickforge.streaming import runner
-from clickforge.workspace import dataset_root, join_path, remove_own_folder
+from clickforge.workspace import dataset_root, join_path, own_folder, remove_own_folder
 
 
 def _paths(spark, folder, name):
@@ -102,7 +102,7 @@ def stream_unseen_by_window(spark: SparkSession, folder: str) -> DataFrame:
     """
     common.start(spark)
     out, ckpt = _paths(spark, folder, "unseen_counts")
-    ads = join_path(dataset_root(spark, folder), "known-ads", persistence.new_run_id())
+    ads = own_folder(join_path(dataset_root(spark, folder), "known-ads", persistence.new_run_id()))
     (common.training_impressions(spark, folder).select("ad_id").distinct()
      .withColumn("known", F.lit(True)).write.parquet(ads))
 

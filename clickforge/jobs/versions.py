@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.jobs import common
+from clickforge.operators.stages import LinearScore
 from clickforge.plans import features as feat
 from clickforge.plans import persistence, training
 from clickforge.plans.spec import check_roles, role_rows
@@ -176,8 +177,9 @@ def model_load(spark: SparkSession, folder: str) -> DataFrame:
         detail = ""
         if hasattr(st, "sizes"):
             detail = json.dumps(st.sizes)
-        elif hasattr(st, "numFeatures"):
-            detail = json.dumps({"features": st.numFeatures, "intercept": st.intercept})
+        elif isinstance(st, LinearScore):
+            detail = json.dumps({"intercept": st.getIntercept(),
+                                 **dict(zip(st.getInputCols(), st.getWeights(), strict=True))})
         elif st.hasParam("inputCols") and st.isDefined(st.getParam("inputCols")):
             detail = json.dumps(st.getOrDefault(st.getParam("inputCols")))
         rows.append((i, type(st).__name__, st.uid, detail))

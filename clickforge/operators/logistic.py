@@ -8,7 +8,7 @@ The intercept b is not penalised.  Each outer iteration solves the Newton
 system H s = -g approximately with conjugate gradients, then backtracks
 along s until the objective drops enough (Armijo).  The preconditioner is
 the Hessian diagonal plus an exact solve on a small coarse space, one
-direction per feature group and one for the intercept: shifting a whole
+direction per feature block and one for the intercept: shifting a whole
 one-hot block against the intercept changes the loss very little, so
 those directions are the badly conditioned ones.  The inner solve is never
 more accurate than the stopping tolerance needs.  Convergence is quadratic
@@ -16,330 +16,318 @@ near the optimum, so the fit reaches a gradient of ``gtol`` (max-norm) in a
 handful of outer iterations, even when features differ in scale by orders
 of magnitude, which slows a quasi-Newton method down.
 
-Work per pass is distributed: the training vectors are packed once into a
-few large arrays per task (Arrow batches turned into CSR-like numpy
-arrays) and cached as an RDD of numpy arrays, the per-partition state of an
-iterative solver.  Every pass is one Spark job whose tasks compute a
-partial gradient or Hessian-vector product with numpy; partial vectors are
-summed on the driver when small, or by tree aggregation.  Only vectors of
-the model's width travel to the driver, as with any linear model trained
-in Spark.
+The training rows are packed once into a few large arrays per task and
+cached.  The solver's vectors have one entry for each slot of the feature
+vector and are kept by :mod:`clickforge.operators.slot_vectors`: a short one
+on the driver, a long one as ranges of slots held by the tasks, so there is
+no limit to the width.  The iterations below only see sums over the slots.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.common import _py2java
-from pyspark.ml.linalg import DenseVector
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickforge.operators.slot_vectors import Part, SlotVectors, slot_vectors
 from clickforge.workspace import ship_package
 
-# Packed rows hold raw little-endian numpy buffers, which Spark moves as opaque
-# bytes; numpy reads them back without a copy.
 _log = logging.getLogger(__name__)
 
 # Largest relative residual accepted from the inner conjugate-gradient solve.
 _FORCING_CAP = 0.1
 
-PACKED_SCHEMA = "lengths binary, idx binary, val binary, y binary"
+PACKED_SCHEMA = "lengths binary, slot binary, value binary, block binary, label binary"
+_PACKED = pa.schema([(name, pa.binary()) for name in
+                     ("lengths", "slot", "value", "block", "label")])
 
 
-def pack(df: DataFrame, features_col: str, label_col: str) -> DataFrame:
-    """Pack (features, label) rows into CSR-like arrays, one row per Arrow batch."""
-    v = F.unwrap_udt(F.col(features_col))
-    sparse = df.select(
-        F.when(v["type"] == 0, v["indices"])
-         .otherwise(F.sequence(F.lit(0), F.size(v["values"]) - 1)).alias("i"),
-        v["values"].alias("x"),
-        F.col(label_col).cast("double").alias("y"))
+@dataclass(frozen=True)
+class Block:
+    """Consecutive slots fed by one column.
 
-    def to_csr(batches):
-        for b in batches:
-            if len(b) == 0:
+    A one-hot block has ``width`` slots and its column holds an index (``width`` or more:
+    no slot); a scalar block has one slot and its column holds the value.
+    """
+
+    column: str
+    width: int
+    one_hot: bool
+
+
+def pack(df: DataFrame, blocks: list[Block], label_col: str) -> DataFrame:
+    """The non-zero entries of all rows as arrays, one packed row per Arrow batch."""
+    starts = np.concatenate([[0], np.cumsum([b.width for b in blocks])])
+    slot_type = _slot_type([b.width for b in blocks])
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = len(batch)
+            if n == 0:
                 continue
-            lengths = b["i"].map(len).to_numpy(dtype=np.int32)
-            idx = np.concatenate(b["i"].to_numpy()).astype(np.int32) if lengths.sum() else \
-                np.zeros(0, np.int32)
-            val = np.concatenate(b["x"].to_numpy()).astype(np.float64) if lengths.sum() else \
-                np.zeros(0, np.float64)
-            yield pd.DataFrame({
-                "lengths": [lengths.astype("<i4").tobytes()], "idx": [idx.astype("<i4").tobytes()],
-                "val": [val.astype("<f8").tobytes()],
-                "y": [b["y"].to_numpy(dtype=np.float64).astype("<f8").tobytes()]})
+            slot = np.empty((n, len(blocks)), np.int64)
+            value = np.ones((n, len(blocks)))
+            used = np.empty((n, len(blocks)), bool)
+            for i, b in enumerate(blocks):
+                column = batch.column(i).to_numpy(zero_copy_only=False)
+                if b.one_hot:
+                    slot[:, i] = starts[i] + column.astype(np.int64)
+                    used[:, i] = column < b.width
+                else:
+                    slot[:, i] = starts[i]
+                    value[:, i] = column
+                    used[:, i] = column != 0
+            of = np.broadcast_to(np.arange(len(blocks), dtype="<i2"), used.shape)
+            label = batch.column(len(blocks)).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x.tobytes()], pa.binary()) for x in (
+                    used.sum(axis=1).astype("<i4"), slot[used].astype(slot_type),
+                    value[used].astype("<f8"), of[used], label.astype("<f8"))], schema=_PACKED)
+
+    columns = [F.col(b.column).cast("double").alias(f"c{i}") for i, b in enumerate(blocks)]
+    return df.select(*columns, F.col(label_col).cast("double").alias("y")).mapInArrow(
+        entries, PACKED_SCHEMA)
+
+
+def _slot_type(widths: list[int]) -> str:
+    """Slots take four bytes each where they fit."""
+    return "<i4" if sum(widths) < 1 << 31 else "<i8"
+
+
+def unpacked(packed: DataFrame, widths: list[int]) -> RDD:
+    """The packed rows as tuples of numpy arrays, the state that an iterative solver caches."""
+    types = ("<i4", _slot_type(widths), "<f8", "<i2", "<f8")
+
+    def arrays(row) -> Part:
+        return Part(*(np.frombuffer(x, t).copy() for x, t in
+                      zip(row, types, strict=True)))
+
+    return packed.rdd.map(arrays)
+
+
+@dataclass
+class LogisticFit:
+    """The fitted weights (``slot``, ``weight``) and what the solver reported."""
+
+    weights: DataFrame
+    intercept: float
+    objective: float
+    max_abs_gradient: float
+    iterations: int
+    rows: int
 
-    return sparse.mapInPandas(to_csr, PACKED_SCHEMA)
 
+def _margins(part: Part, w: np.ndarray, b: float) -> tuple[np.ndarray, np.ndarray]:
+    rows = np.repeat(np.arange(len(part.lengths)), part.lengths)
+    return np.bincount(rows, weights=part.value * w[part.slot], minlength=len(part.lengths)) + b, rows
 
-# Largest number of doubles (tasks x vector width) summed on the driver in one
-# step; beyond it, task vectors are combined by tree aggregation.
-_COLLECT_LIMIT = 32_000_000
 
+class _Newton:
+    """The steps of the solver, each one pass over the rows or over the slots."""
 
-def decoded(packed: DataFrame):
-    """RDD of (lengths, idx, val, y) numpy arrays, one element per packed row.
+    def __init__(self, vectors: SlotVectors, blocks: int, rows: int, reg: float):
+        self.vectors, self.rows, self.reg, self.k = vectors, rows, reg, blocks + 1
 
-    The solver caches this RDD: every pass then starts from ready arrays
-    instead of re-encoding rows, which keeps a pass close to Spark's fixed
-    job cost.
-    """
-    def to_arrays(r):
-        # Indices stay 32-bit: the cache holds 12 bytes per non-zero entry.
-        return (np.frombuffer(r[0], "<i4").copy(), np.frombuffer(r[1], "<i4").copy(),
-                np.frombuffer(r[2], "<f8").copy(), np.frombuffer(r[3], "<f8").copy())
+    def evaluate(self, state, b: float, step: float):
+        """Move by ``step`` times the direction ``s``; objective and gradient there.
 
-    return packed.rdd.map(to_arrays)
+        Returns the new state with its gradient ``g`` and Hessian diagonal, and the sums that
+        the next Newton system needs.
+        """
+        k, reg, n = self.k, self.reg, self.rows
 
+        def move(x: dict) -> dict:
+            return {"w": x["w"] + step * x["s"], "block": x["block"]}
 
-def _partials(data, fn, size: int) -> np.ndarray:
-    """Sum ``fn(lengths, idx, val, y) -> vector of length size`` over all rows of ``data``.
+        def row_work(part: Part, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            m, rows = _margins(part, vectors[0], b)
+            p = 1.0 / (1.0 + np.exp(-m))
+            r, d = p - part.label, p * (1.0 - p)
+            size = len(part.lengths)
+            by_block = np.bincount(rows * k + part.block, weights=part.value,
+                                   minlength=size * k).reshape(size, k)
+            by_block[:, k - 1] = 1.0
+            width = vectors.shape[1]
+            sums = np.stack([
+                np.bincount(part.slot, weights=part.value * r[rows], minlength=width),
+                np.bincount(part.slot, weights=part.value ** 2 * d[rows], minlength=width)])
+            loss = np.logaddexp(0.0, m) - part.label * m
+            coarse = (by_block * d[:, None]).T @ by_block
+            return sums, np.concatenate([[r.sum(), loss.sum()], coarse.ravel()])
+
+        def slot_work(x: dict, sums: np.ndarray) -> tuple[dict, np.ndarray, float]:
+            g = sums[0] / n + reg * x["w"]
+            diagonal = sums[1] / n + reg
+            # A slot that no row uses has no curvature without a penalty, and no gradient.
+            diagonal[diagonal <= 0] = 1.0
+            zero = np.zeros_like(g)
+            out = {**x, "g": g, "diagonal": diagonal, "s": zero, "r": -g, "d": zero}
+            size = np.bincount(x["block"], minlength=k - 1)
+            return (out, np.concatenate([[x["w"] @ x["w"], g @ g, g @ (g / diagonal)],
+                                         np.bincount(x["block"], weights=-g, minlength=k - 1), size]),
+                    float(np.abs(g).max(initial=0.0)))
+
+        state, head, sums, peak = self.vectors.sweep(state, move, ["w"], row_work, slot_work,
+                                                     2, 2 + k * k)
+        coarse = head[2:].reshape(k, k) / n
+        coarse[np.arange(k - 1), np.arange(k - 1)] += reg * sums[2 + k:]
+        gb = head[0] / n
+        return _Point(state, b, head[1] / n + 0.5 * reg * sums[0], gb, sums[1] + gb * gb,
+                      max(peak, abs(gb)), coarse, sums[2], sums[3:2 + k])
+
+    def direct(self, shift: np.ndarray, beta: float):
+        """The next search direction: preconditioned residual plus ``beta`` times the last one."""
+        return lambda x: {**x, "d": x["r"] / x["diagonal"] + shift[x["block"]] + beta * x["d"]}
+
+    def multiply(self, state, b: float, prepare, db: float):
+        """Hessian times the direction (``d``, ``db``)."""
+        reg, n = self.reg, self.rows
+
+        def row_work(part: Part, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            m, rows = _margins(part, vectors[0], b)
+            p = 1.0 / (1.0 + np.exp(-m))
+            along = np.bincount(rows, weights=part.value * vectors[1][part.slot],
+                                minlength=len(part.lengths)) + db
+            u = p * (1.0 - p) * along
+            return (np.bincount(part.slot, weights=part.value * u[rows],
+                                minlength=vectors.shape[1])[None], np.array([u.sum()]))
 
-    Each task folds its elements into one vector.  The task vectors are
-    summed on the driver when (tasks x width) is small, and otherwise
-    combined by tree aggregation, so the driver receives only a few.
-    """
+        def slot_work(x: dict, sums: np.ndarray) -> tuple[dict, np.ndarray, float]:
+            h = sums[0] / n + reg * x["d"]
+            return {**x, "h": h}, np.array([x["d"] @ h]), 0.0
 
-    def per_task(items):
-        acc = np.zeros(size)
-        for lengths, idx, val, y in items:
-            acc += fn(lengths, idx, val, y)
-        yield acc
+        state, head, sums, _ = self.vectors.sweep(state, prepare, ["w", "d"], row_work, slot_work, 1, 1)
+        return state, head[0] / n, sums[0]
 
-    out = data.mapPartitions(per_task)
-    if data.getNumPartitions() * size <= _COLLECT_LIMIT:
-        return np.sum(out.collect(), axis=0)
-    return out.treeAggregate(np.zeros(size), lambda a, c: a + c, lambda a, c: a + c, depth=2)
+    def advance(self, state, alpha: float):
+        """Add ``alpha`` directions to the solution ``s`` and update the residual."""
+        k = self.k
 
+        def work(x: dict) -> tuple[dict, np.ndarray, float]:
+            s, r = x["s"] + alpha * x["d"], x["r"] - alpha * x["h"]
+            return ({**x, "s": s, "r": r}, np.concatenate([
+                [x["g"] @ s, r @ r, r @ (r / x["diagonal"])],
+                np.bincount(x["block"], weights=r, minlength=k - 1)]), 0.0)
 
-def _margins(lengths, idx, val, w, b):
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    return np.bincount(rows, weights=val * w[idx], minlength=len(lengths)) + b, rows
+        state, sums, _ = self.vectors.each(state, work)
+        return state, sums[0], sums[1], sums[2], sums[3:]
 
 
 @dataclass
-class LogisticFit:
-    coefficients: np.ndarray
-    intercept: float
+class _Point:
+    """A point of the search with what is known there."""
+
+    state: object
+    b: float
     objective: float
-    max_abs_gradient: float
-    iterations: int
-    rows: int
+    gb: float
+    gradient_square: float
+    gradient_peak: float
+    coarse: np.ndarray
+    scaled_square: float
+    block_sums: np.ndarray
+
+
+def _solve_coarse(coarse: np.ndarray, block_sums: np.ndarray, rb: float) -> np.ndarray:
+    """Exact solve on the space of one direction per block and the intercept."""
+    t = np.append(block_sums, rb)
+    if np.all(np.isfinite(coarse)) and np.linalg.cond(coarse) < 1e14:
+        return np.linalg.solve(coarse, t)
+    return np.linalg.lstsq(coarse, t, rcond=None)[0]
+
+
+def _newton_step(newton: _Newton, at: _Point, gtol: float, cg_max: int):
+    """Solve H s = -g by preconditioned conjugate gradients; (state with s, s_b, slope)."""
+    norm = math.sqrt(at.gradient_square)
+    # Superlinear convergence, but never more accurate than the stopping tolerance needs.
+    eta = max(min(_FORCING_CAP, math.sqrt(norm)), 0.3 * gtol / norm)
+    state, sb, slope = at.state, 0.0, 0.0
+    rb, db, beta, rz = -at.gb, 0.0, 0.0, 0.0
+    scaled, block_sums = at.scaled_square, at.block_sums
+    corner = max(at.coarse[-1, -1], 1e-12)
+    for turn in range(cg_max):
+        shift = _solve_coarse(at.coarse, block_sums, rb)
+        zb = rb / corner + shift[-1]
+        last, rz = rz, scaled + float(block_sums @ shift[:-1]) + rb * zb
+        beta = rz / last if turn else 0.0
+        db = zb + beta * db
+        following, hb, curved = newton.multiply(state, at.b, newton.direct(shift[:-1], beta), db)
+        curved += db * hb
+        if curved <= 0 and turn:
+            newton.vectors.release(following)
+            break
+        # Without curvature along the first direction, try that direction itself.
+        alpha = rz / curved if curved > 0 else 1.0
+        advanced, slope, square, scaled, block_sums = newton.advance(following, alpha)
+        newton.vectors.release(following)
+        if turn:
+            newton.vectors.release(state)
+        state = advanced
+        sb += alpha * db
+        rb -= alpha * hb
+        if curved <= 0 or math.sqrt(square + rb * rb) <= eta * norm:
+            break
+    return state, sb, slope + at.gb * sb
 
 
-class _Problem:
-    def __init__(self, data, width: int, reg: float, group: np.ndarray):
-        self.packed = data
-        self.width = width
-        self.reg = reg
-        self.sc = data.context
-        self.n = None
-        self.group = group.astype(np.int64)
-        self.groups = int(group.max()) + 1 if len(group) else 0
-        self.sent_group = self.sc.broadcast(self.group)
-        self.group_sizes = np.bincount(self.group, minlength=self.groups).astype(float)
-
-    def precondition(self, diag_w, coarse, rw, rb):
-        """Two-level preconditioner: Jacobi plus an exact solve on the coarse space.
-
-        The coarse space holds the directions that shift a whole one-hot
-        block against the intercept, the ones the penalty alone keeps apart
-        and that Jacobi scaling cannot fix.
-        """
-        K = self.groups + 1
-        zw = rw / diag_w
-        t = np.append(np.bincount(self.group, weights=rw, minlength=K - 1), rb)
-        y = np.linalg.lstsq(coarse, t, rcond=None)[0] if not self._coarse_ok(coarse) \
-            else np.linalg.solve(coarse, t)
-        zw = zw + y[self.group]
-        zb = rb / max(coarse[K - 1, K - 1], 1e-12) + y[K - 1]
-        return zw, zb
-
-    @staticmethod
-    def _coarse_ok(coarse) -> bool:
-        return bool(np.all(np.isfinite(coarse))) and np.linalg.cond(coarse) < 1e14
-
-    def value_grad(self, w: np.ndarray, b: float):
-        """Objective, gradient, Hessian diagonal and coarse Hessian at (w, b).
-
-        The coarse Hessian is Z^T H Z for the coarse basis Z with one column
-        per feature group (all slots of a one-hot block, or one scalar slot)
-        and one for the intercept.  It feeds the preconditioner.
-        """
-        W = self.width
-        K = self.groups + 1
-        group = self.sent_group
-        bw = self.sc.broadcast(w)
+def fit_logistic(data: RDD, widths: list[int], reg: float, max_iter: int = 100,
+                 gtol: float = 1e-8, cg_max: int = 250, range_slots: int | None = None) -> LogisticFit:
+    """Minimise the objective; ``data`` comes from :func:`unpacked` (cache it first).
 
-        def fn(lengths, idx, val, y):
-            m, rows = _margins(lengths, idx, val, bw.value, b)
-            p = 1.0 / (1.0 + np.exp(-m))
-            r = p - y
-            d = p * (1.0 - p)
-            loss = np.logaddexp(0.0, m) - y * m
-            nrow = len(lengths)
-            coarse = np.bincount(rows * K + group.value[idx], weights=val,
-                                 minlength=nrow * K).reshape(nrow, K)
-            coarse[:, K - 1] = 1.0
-            e = (coarse * d[:, None]).T @ coarse
-            head = np.array([r.sum(), loss.sum(), nrow])
-            return np.concatenate([
-                np.bincount(idx, weights=val * r[rows], minlength=W),
-                np.bincount(idx, weights=val * val * d[rows], minlength=W),
-                head, e.ravel()])
-
-        tot = _partials(self.packed, fn, 2 * W + 3 + K * K)
-        bw.unpersist()
-        n = tot[2 * W + 2]
-        self.n = int(n)
-        f = tot[2 * W + 1] / n + 0.5 * self.reg * float(w @ w)
-        gw = tot[:W] / n + self.reg * w
-        gb = tot[2 * W] / n
-        diag_w = tot[W:2 * W] / n + self.reg
-        coarse = tot[2 * W + 3:].reshape(K, K) / n
-        coarse[np.arange(K - 1), np.arange(K - 1)] += self.reg * self.group_sizes
-        return f, gw, gb, diag_w, coarse
-
-    def hess_vec(self, w: np.ndarray, b: float, vw: np.ndarray, vb: float):
-        """Hessian at (w, b) times the direction (vw, vb)."""
-        W = self.width
-        bw = self.sc.broadcast(w)
-        bv = self.sc.broadcast(vw)
-
-        def fn(lengths, idx, val, y):
-            m, rows = _margins(lengths, idx, val, bw.value, b)
-            p = 1.0 / (1.0 + np.exp(-m))
-            d = p * (1.0 - p)
-            xv = np.bincount(rows, weights=val * bv.value[idx], minlength=len(lengths)) + vb
-            u = d * xv
-            out = np.zeros(W + 4)
-            out[:W] = np.bincount(idx, weights=val * u[rows], minlength=W)
-            out[W] = u.sum()
-            return out
-
-        tot = _partials(self.packed, fn, W + 4)
-        bw.unpersist()
-        bv.unpersist()
-        n = self.n
-        return tot[:W] / n + self.reg * vw, tot[W] / n
-
-
-def fit_logistic(data, width: int, reg: float, max_iter: int = 100,
-                 gtol: float = 1e-8, cg_max: int = 250,
-                 group: np.ndarray | None = None) -> LogisticFit:
-    """Minimise the objective; ``data`` comes from :func:`decoded` (cache it first).
-
-    ``group`` maps each slot to its feature group (one per one-hot block or
-    scalar column); it shapes the preconditioner, not the result.
+    ``widths`` are those of the feature blocks, in the order of their slots.  Vectors of more
+    than ``range_slots`` slots are spread over the tasks.
     """
-    if group is None:
-        group = np.zeros(width, dtype=np.int64)
-    prob = _Problem(data, width, reg, group)
-    w = np.zeros(width)
-    # Start the intercept at the log-odds of the mean label.
-    counts = _partials(data, lambda lengths, idx, val, y: np.array([len(y), y.sum()]), 2)
-    n, s = int(counts[0]), float(counts[1])
+    vectors = slot_vectors(data, widths, range_slots)
+    n, positives = data.aggregate(
+        (0, 0), lambda sums, part: (sums[0] + len(part.label), sums[1] + int(part.label.sum())),
+        lambda one, other: (one[0] + other[0], one[1] + other[1]))
     if n == 0:
         raise ValueError("no training rows")
-    if s == 0 or s == n:
+    state = vectors.start()
+    if positives in (0, n):
         # One class only: the infimum is reached at w = 0 and b = -inf or +inf.
-        return LogisticFit(np.zeros(width), math.copysign(math.inf, s - 0.5), 0.0, 0.0, 0, n)
-    rate = min(max(s / n, 1e-12), 1 - 1e-12)
-    b = math.log(rate / (1 - rate))
-    f, gw, gb, dw, coarse = prob.value_grad(w, b)
-    it = 0
-    while it < max_iter:
-        gmax = max(float(np.abs(gw).max(initial=0.0)), abs(gb))
-        if gmax <= gtol:
-            break
-        it += 1
-        # Preconditioned CG on H s = -g.
-        gnorm = math.sqrt(float(gw @ gw) + gb * gb)
-        # Forcing term: superlinear convergence, but never solve the Newton
-        # system more accurately than the stopping tolerance needs.
-        eta = max(min(_FORCING_CAP, math.sqrt(gnorm)), 0.3 * gtol / gnorm)
-        sw, sb = np.zeros(width), 0.0
-        rw, rb = -gw.copy(), -gb
-        zw, zb = prob.precondition(dw, coarse, rw, rb)
-        dirw, dirb = zw.copy(), zb
-        rz = float(rw @ zw) + rb * zb
-        for _cg in range(cg_max):
-            hw, hb = prob.hess_vec(w, b, dirw, dirb)
-            dhd = float(dirw @ hw) + dirb * hb
-            if dhd <= 0:
-                break
-            alpha = rz / dhd
-            sw += alpha * dirw
-            sb += alpha * dirb
-            rw -= alpha * hw
-            rb -= alpha * hb
-            if math.sqrt(float(rw @ rw) + rb * rb) <= eta * gnorm:
-                break
-            zw, zb = prob.precondition(dw, coarse, rw, rb)
-            rz_new = float(rw @ zw) + rb * zb
-            beta = rz_new / rz
-            rz = rz_new
-            dirw = zw + beta * dirw
-            dirb = zb + beta * dirb
-        _log.debug("newton %d: |g|max=%.3e eta=%.2e cg=%d", it, gmax, eta, _cg + 1)
-        if not np.any(sw) and sb == 0.0:
-            sw, sb = prob.precondition(dw, coarse, -gw, -gb)
-        slope = float(gw @ sw) + gb * sb
-        step = 1.0
-        accepted = False
-        for _ls in range(30):
-            nw, nb = w + step * sw, b + step * sb
-            nf, ngw, ngb, ndw, ncoarse = prob.value_grad(nw, nb)
-            if nf <= f + 1e-4 * step * slope or abs(nf - f) <= 1e-15 * max(1.0, abs(f)):
-                accepted = True
+        return LogisticFit(vectors.table(state), math.copysign(math.inf, positives / n - 0.5),
+                           0.0, 0.0, 0, n)
+    newton = _Newton(vectors, len(widths), n, reg)
+    at = newton.evaluate(state, math.log(positives / (n - positives)), 0.0)
+    turns = 0
+    while turns < max_iter and at.gradient_peak > gtol:
+        turns += 1
+        state, sb, slope = _newton_step(newton, at, gtol, cg_max)
+        step, better = 1.0, None
+        for _ in range(30):
+            trial = newton.evaluate(state, at.b + step * sb, step)
+            drop = trial.objective - at.objective
+            if drop <= 1e-4 * step * slope or abs(drop) <= 1e-15 * max(1.0, abs(at.objective)):
+                better = trial
                 break
+            vectors.release(trial.state)
             step *= 0.5
-        _log.debug("newton %d: step=%.3g after %d trial(s)", it, step, _ls + 1)
-        if not accepted:
+        _log.debug("newton %d: |g|max=%.3e step=%.3g", turns, at.gradient_peak, step)
+        vectors.release(state)
+        if better is None:
             break
-        w, b, f, gw, gb, dw, coarse = nw, nb, nf, ngw, ngb, ndw, ncoarse
-    gmax = max(float(np.abs(gw).max(initial=0.0)), abs(gb))
-    return LogisticFit(w, float(b), float(f), gmax, it, prob.n or n)
-
-
-def to_spark_model(spark, fit: LogisticFit, features_col: str, label_col: str,
-                   uid: str | None = None) -> LogisticRegressionModel:
-    """Wrap fitted coefficients in Spark's binary ``LogisticRegressionModel``.
-
-    Scoring, saving and loading then use Spark's own JVM code.
-    """
-    sc = spark.sparkContext
-    jvec = _py2java(sc, DenseVector(fit.coefficients))
-    uid = uid or f"LogisticRegressionModel_{abs(hash((fit.intercept, fit.iterations))):x}"
-    jm = sc._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
-        uid, jvec, float(fit.intercept))
-    model = LogisticRegressionModel(jm)
-    model._transfer_params_from_java()
-    model.setFeaturesCol(features_col)
-    model.setPredictionCol("prediction")
-    model.setProbabilityCol("probability")
-    model.setRawPredictionCol("rawPrediction")
-    model._transfer_params_to_java()
-    return model
-
-
-def train_logistic(df: DataFrame, features_col: str, label_col: str, width: int,
-                   reg: float, max_iter: int = 100, gtol: float = 1e-8,
-                   group: np.ndarray | None = None):
-    """Pack, cache, fit and release; returns (LogisticFit, Spark model)."""
-    spark = df.sparkSession
-    ship_package(spark)
-    data = decoded(pack(df, features_col, label_col)).persist(StorageLevel.MEMORY_AND_DISK)
+        vectors.release(at.state)
+        at = better
+    return LogisticFit(vectors.table(at.state), float(at.b), float(at.objective),
+                       float(at.gradient_peak), turns, n)
+
+
+def train_logistic(df: DataFrame, blocks: list[Block], label_col: str, reg: float,
+                   max_iter: int = 100, gtol: float = 1e-8,
+                   range_slots: int | None = None) -> LogisticFit:
+    """Pack, cache, fit and release."""
+    ship_package(df.sparkSession)
+    widths = [b.width for b in blocks]
+    data = unpacked(pack(df, blocks, label_col), widths).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit = fit_logistic(data, width, reg, max_iter=max_iter, gtol=gtol, group=group)
+        return fit_logistic(data, widths, reg, max_iter, gtol, range_slots=range_slots)
     finally:
         data.unpersist()
-    model = to_spark_model(df.sparkSession, fit, features_col, label_col)
-    return fit, model

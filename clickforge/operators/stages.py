@@ -14,6 +14,7 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickforge.functions import columns as C
@@ -152,6 +153,46 @@ class EmptyToNull(Transformer, HasInputCols, HasOutputCols,
         return _apply_pairs(dataset, pairs, C.empty_to_null)
 
 
+class LinearScore(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the margin, probability and predicted class of a binary linear model.
+
+    The margin is the intercept plus ``termCols``, columns that are already weighted, plus
+    ``inputCols`` times ``weights``.  The predicted class is 1.0 where the probability is above
+    one half.
+    """
+
+    termCols = Param(Params._dummy(), "termCols", "columns that are added as they are",
+                     typeConverter=TypeConverters.toListString)
+    weights = Param(Params._dummy(), "weights", "weight of each input column",
+                    typeConverter=TypeConverters.toListFloat)
+    intercept = Param(Params._dummy(), "intercept", "added to every margin",
+                      typeConverter=TypeConverters.toFloat)
+
+    @keyword_only
+    def __init__(self, *, termCols=None, inputCols=None, weights=None, intercept=0.0):
+        super().__init__()
+        self._setDefault(termCols=[], inputCols=[], weights=[], intercept=0.0)
+        self._set(**self._input_kwargs)
+
+    def getWeights(self) -> list[float]:
+        return self.getOrDefault(self.weights)
+
+    def getIntercept(self) -> float:
+        return self.getOrDefault(self.intercept)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        terms = self.getOrDefault(self.termCols)
+        _require_columns(dataset, [*terms, *self.getInputCols()], "LinearScore")
+        margin = F.lit(self.getIntercept())
+        for name in terms:
+            margin = margin + F.col(name)
+        for name, weight in zip(self.getInputCols(), self.getWeights(), strict=True):
+            margin = margin + F.col(name) * F.lit(weight)
+        scored = dataset.withColumn("margin", margin)
+        scored = scored.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin"))))
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("double"))
+
+
 class RenameColumn(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Renames a column, replacing any column that already has the target name.
 

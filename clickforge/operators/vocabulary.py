@@ -21,6 +21,10 @@ broadcast hash join per block against one shared table of the
 value), so the plan broadcasts once.  A block with more values (its size is
 known from the fit) looks up the rest with a shuffle join; the rest holds
 no hot value by construction, so that join is free of skew.
+
+A vocabulary may also hold a ``weight`` for each value.  The lookup then adds
+the weight of each category (0 if unknown) beside its index, which is how a
+linear model of any width is applied: no task needs all weights.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.columns import known_category
 from clickforge.operators.ranking import ordered_positions
-from clickforge.workspace import ensure_checkpoint_dir, remove_own_folder
+from clickforge.workspace import ensure_checkpoint_dir, own_folder, remove_own_folder
 
 VOCABULARY_COLUMNS = ["block", "value", "count", "index"]
 DEFAULT_BROADCAST_LIMIT = 250_000
@@ -94,7 +98,7 @@ def fit_vocabulary(df: DataFrame, blocks: list[str]) -> tuple[DataFrame, dict[st
     spark = df.sparkSession
     base = ensure_checkpoint_dir(spark).rstrip("/")
     run = uuid.uuid4().hex
-    sorted_folder = f"{base}/vocabulary-sorted-{run}"
+    sorted_folder = own_folder(f"{base}/vocabulary-sorted-{run}")
     folder = f"{base}/vocabulary-{run}"
     ranked, sizes = rank_values(count_values(df, blocks), folder=sorted_folder)
     ranked.select(*VOCABULARY_COLUMNS).write.parquet(folder)
@@ -113,9 +117,16 @@ class _VocabularyParams(HasInputCols, HasOutputCols):
                            "largest number of values of a block looked up by broadcast join",
                            typeConverter=TypeConverters.toInt)
 
+    weightCols = Param(Params._dummy(), "weightCols",
+                       "output columns for the weights of the categories; none by default",
+                       typeConverter=TypeConverters.toListString)
+
     def getBroadcastLimit(self) -> int:
         return self.getOrDefault(self.broadcastLimit)
 
+    def getWeightCols(self) -> list[str]:
+        return self.getOrDefault(self.weightCols)
+
 
 class CategoryVocabulary(Estimator, _VocabularyParams, MLReadable, MLWritable):
     """Estimator that fits a frequency-ranked vocabulary for each input column."""
@@ -124,7 +135,7 @@ class CategoryVocabulary(Estimator, _VocabularyParams, MLReadable, MLWritable):
     def __init__(self, *, inputCols=None, outputCols=None,
                  broadcastLimit=DEFAULT_BROADCAST_LIMIT):
         super().__init__()
-        self._setDefault(broadcastLimit=DEFAULT_BROADCAST_LIMIT)
+        self._setDefault(broadcastLimit=DEFAULT_BROADCAST_LIMIT, weightCols=[])
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> "CategoryVocabularyModel":
@@ -153,7 +164,7 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
     def __init__(self, *, inputCols=None, outputCols=None,
                  broadcastLimit=DEFAULT_BROADCAST_LIMIT):
         super().__init__()
-        self._setDefault(broadcastLimit=DEFAULT_BROADCAST_LIMIT)
+        self._setDefault(broadcastLimit=DEFAULT_BROADCAST_LIMIT, weightCols=[])
         self._set(**self._input_kwargs)
         self._vocabulary: DataFrame | None = None
         self._sizes: dict[str, int] = {}
@@ -162,9 +173,15 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
         self._vocabulary = vocabulary
         self._sizes = dict(sizes)
 
+    def weighted(self, vocabulary: DataFrame, columns: list[str]) -> "CategoryVocabularyModel":
+        """The same vocabularies with a ``weight`` for each value, added as ``columns``."""
+        model = self.copy()
+        model._attach(vocabulary, self._sizes)
+        return model._set(weightCols=columns)
+
     @property
     def vocabulary(self) -> DataFrame:
-        """(block, value, count, index) for every known value."""
+        """(block, value, count, index) for every known value, and its weight if it has one."""
         if self._vocabulary is None:
             raise ValueError("vocabulary model has no data")
         return self._vocabulary
@@ -192,21 +209,24 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
         v = self.vocabulary
         return F.broadcast(v.where(F.col("index") < F.lit(limit)).select(
             F.concat(F.col("block"), F.lit(_KEY_SEP), _short_key("value")).alias("_vjoin"),
-            F.col("index").alias("_vhead")))
+            F.col("index").alias("_vhead"),
+            *([F.col("weight").alias("_vweight")] if self.getWeightCols() else [])))
 
-    def _lookup(self, df: DataFrame, head: DataFrame, block: str, out: str) -> DataFrame:
+    def _lookup(self, df: DataFrame, head: DataFrame, block: str, out: str,
+                weight_out: str | None) -> DataFrame:
         k = self._sizes[block]
         limit = self.getBroadcastLimit()
         meta = nominal_metadata(out, k + 1)
         df = df.withColumn("_vkey", known_category(block))
         df = df.withColumn("_vjoin", F.concat(F.lit(block + _KEY_SEP), _short_key("_vkey")))
         df = df.join(head, on="_vjoin", how="left")
-        found = F.col("_vhead")
+        found, weight = F.col("_vhead"), F.col("_vweight")
         if k > limit:
             tail = self.vocabulary.where(
                 (F.col("block") == F.lit(block)) & (F.col("index") >= F.lit(limit))).select(
                 F.col("value").alias("_vtail_key"), F.lit(0).cast("long").alias("_vspread"),
-                F.col("index").alias("_vtail"))
+                F.col("index").alias("_vtail"),
+                *([F.col("weight").alias("_vtail_weight")] if weight_out else []))
             originals = [F.col(c) for c in df.columns if not c.startswith("_v")]
             need = F.col("_vhead").isNull() & F.col("_vkey").isNotNull()
             df = df.withColumns({
@@ -216,17 +236,23 @@ class CategoryVocabularyModel(Model, _VocabularyParams, MLReadable, MLWritable):
             })
             df = df.join(tail, on=["_vtail_key", "_vspread"], how="left")
             found = F.coalesce(F.col("_vhead"), F.col("_vtail"))
+            weight = F.coalesce(F.col("_vweight"), F.col("_vtail_weight"))
             df = df.drop("_vtail_key", "_vspread")
-        index = F.coalesce(found, F.lit(k)).cast("double").alias(out, metadata=meta)
-        return df.withColumn(out, index).drop("_vjoin", "_vkey", "_vhead", "_vtail")
+        added = {out: F.coalesce(found, F.lit(k)).cast("double").alias(out, metadata=meta)}
+        if weight_out:
+            added[weight_out] = F.coalesce(weight, F.lit(0.0))
+        return df.withColumns(added).drop("_vjoin", "_vkey", "_vhead", "_vtail", "_vweight",
+                                          "_vtail_weight")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         df = dataset
         head = self._head()
-        for block, out in zip(self.getInputCols(), self.getOutputCols()):
+        blocks = self.getInputCols()
+        weights = self.getWeightCols() or [None] * len(blocks)
+        for block, out, weight_out in zip(blocks, self.getOutputCols(), weights, strict=True):
             if block not in df.columns:
                 raise ValueError(f"CategoryVocabularyModel: input column {block!r} not found")
-            df = self._lookup(df, head, block, out)
+            df = self._lookup(df, head, block, out, weight_out)
         return df
 
     def write(self) -> MLWriter:

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, ImputerModel, OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +38,10 @@ def index_col(block: str) -> str:
     return f"{block}__index"
 
 
+def weight_col(block: str) -> str:
+    return f"{block}__weight"
+
+
 def onehot_col(block: str) -> str:
     return f"{block}__onehot"
 
@@ -102,26 +105,36 @@ def numeric_stages(spec: FeatureSpec) -> list:
     return stages
 
 
-def assembled_columns(spec: FeatureSpec) -> list[str]:
-    """Assembler inputs, in vector order."""
-    return ([onehot_col(b) for b in spec.one_hot_blocks]
-            + [present_col(c) for c in spec.presence]
+def scalar_columns(spec: FeatureSpec) -> list[str]:
+    """Columns of the scalar blocks, in vector order."""
+    return ([present_col(c) for c in spec.presence]
             + [filled_col(c, "numeric") for c in spec.numeric]
             + [filled_col(c, "log_numeric") for c in spec.log_numeric])
 
 
+def assembled_columns(spec: FeatureSpec) -> list[str]:
+    """Assembler inputs, in vector order."""
+    return [onehot_col(b) for b in spec.one_hot_blocks] + scalar_columns(spec)
+
+
 def feature_stages(spec: FeatureSpec, features_col: str = FEATURES_COL,
-                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> list:
-    """Unfitted stages that turn raw rows into the feature vector."""
+                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT, assemble: bool = True) -> list:
+    """Unfitted stages that turn raw rows into the feature vector.
+
+    Without ``assemble`` they stop at the category indexes and filled numbers, from which the
+    classifier is trained: a vector column needs a description of every slot on the driver.
+    """
     spec.require_valid()
     assembled = assembled_columns(spec)
     if not assembled:
         raise ValueError("feature spec has no feature column")
     # The numbers come first, so that the pass for their means runs through no lookup join.
-    return [*numeric_stages(spec),
-            *cross_stages(spec),
-            *category_stages(spec, broadcast_limit=broadcast_limit),
-            VectorAssembler(inputCols=assembled, outputCol=features_col, handleInvalid="error")]
+    stages = [*numeric_stages(spec), *cross_stages(spec),
+              *category_stages(spec, broadcast_limit=broadcast_limit, encode=assemble)]
+    if assemble:
+        stages.append(VectorAssembler(inputCols=assembled, outputCol=features_col,
+                                      handleInvalid="error"))
+    return stages
 
 
 def fit_features(df: DataFrame, spec: FeatureSpec, **kwargs) -> PipelineModel:
@@ -173,14 +186,16 @@ def block_widths(spark: SparkSession, spec: FeatureSpec, sizes: dict[str, int])
     return spark.createDataFrame(rows, "block string, width int, offset int")
 
 
-def _offset_expr(spec: FeatureSpec, sizes: dict[str, int]):
-    expr = None
-    for b, _, off, kind in block_widths_list(spec, sizes):
-        if kind != "one_hot":
-            continue
-        cond = F.col("block") == F.lit(b)
-        expr = F.when(cond, F.lit(off)) if expr is None else expr.when(cond, F.lit(off))
-    return expr
+def slot_of_value(spec: FeatureSpec, sizes: dict[str, int]):
+    """Slot of a vocabulary row: the offset of its ``block`` plus its ``index``."""
+    offsets = F.create_map(*[F.lit(x) for b, _, off, kind in block_widths_list(spec, sizes)
+                             if kind == "one_hot" for x in (b, off)])
+    return (offsets[F.col("block")] + F.col("index")).cast("long")
+
+
+def slot_type(width: int) -> str:
+    """Slots are ints unless the vector is too wide for them."""
+    return "int" if width < 1 << 31 else "long"
 
 
 def vector_layout(spark: SparkSession, spec: FeatureSpec,
@@ -198,7 +213,7 @@ def vector_layout(spark: SparkSession, spec: FeatureSpec,
     if vocab is None:
         return scalars
     onehot = vocab.vocabulary.select(
-        (_offset_expr(spec, sizes) + F.col("index")).cast("int").alias("slot"),
+        slot_of_value(spec, sizes).cast(slot_type(vector_width(spec, sizes))).alias("slot"),
         F.col("block"), F.col("value"), F.lit("one_hot").alias("kind"))
     return onehot.unionByName(scalars)
 
@@ -221,8 +236,3 @@ def sparse_entries(df: DataFrame, features_col: str = FEATURES_COL,
     return (out.select(*keep, F.col("_e.i").cast("int").alias("slot"),
                        F.col("_e.x").alias("value"))
                .where(F.col("value") != F.lit(0.0)))
-
-
-def second(vec_col: str):
-    """Element 1 of a two-element vector column (the positive class)."""
-    return vector_to_array(F.col(vec_col))[1]

@@ -1,13 +1,16 @@
 """Save and load fitted models under a model path, replacing the current one.
 
-A save never deletes anything.  Each save writes the whole pipeline to a new
-folder ``<model_path>/runs/<run id>`` and, once that write has finished,
-appends one record to ``<model_path>/commits``.  Loading reads the newest
-committed run.  So a later save replaces the model seen at the path, and a
-save that stops half way (a lost driver, a killed job) leaves the previous
-model in place: the path always resolves to one complete model.
-
-Old run folders stay until an operator prunes them.
+Each save writes the whole pipeline to a new folder
+``<model_path>/runs/<run id>`` and, once that write has finished, appends one
+record to ``<model_path>/commits``.  Loading reads the newest committed run.
+So a later save replaces the model seen at the path, and a save that stops
+half way (a lost driver, a killed job) leaves the previous model in place:
+the path always resolves to one complete model.
+
+After the commit, replaced runs are removed, all but the newest of them, which
+stays for a rollback and for readers that have just opened it.  A process
+removes only runs that it saved itself; :func:`replaced_runs` lists those
+that earlier processes left, for whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -17,12 +20,14 @@ import time
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from clickforge.workspace import join_path
+from clickforge.workspace import is_own_folder, join_path, own_folder, remove_own_folder
 
+#: Committed runs that stay at a path: the current one and the one before it.
+KEPT_RUNS = 2
 COMMIT_SCHEMA = "run_id string, run_path string, committed_at_ms long, info string"
 
 
@@ -34,14 +39,24 @@ def save_model(spark: SparkSession, model: PipelineModel, model_path: str,
                info: dict | None = None) -> str:
     """Write ``model`` as the current model at ``model_path``; returns its run folder."""
     run_id = new_run_id()
-    run_path = join_path(model_path, "runs", run_id)
+    run_path = own_folder(join_path(model_path, "runs", run_id))
     model.write().save(run_path)
     record = spark.createDataFrame(
         [(run_id, run_path, int(time.time() * 1000), json.dumps(info or {}))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").json(join_path(model_path, "commits"))
+    for row in replaced_runs(spark, model_path).select("run_path").toLocalIterator():
+        if is_own_folder(row["run_path"]):
+            remove_own_folder(spark, row["run_path"])
     return run_path
 
 
+def replaced_runs(spark: SparkSession, model_path: str) -> DataFrame:
+    """Committed runs that newer ones have replaced, without the one kept for a rollback."""
+    commits = commit_log(spark, model_path)
+    kept = commits.orderBy(F.col("run_id").desc()).limit(KEPT_RUNS).select("run_id")
+    return commits.join(kept, "run_id", "left_anti")
+
+
 def current_run(spark: SparkSession, model_path: str) -> dict | None:
     """The newest committed run at ``model_path``, or None when there is none."""
     try:
@@ -58,7 +73,7 @@ def current_run(spark: SparkSession, model_path: str) -> dict | None:
             "info": json.loads(r["info"] or "{}")}
 
 
-def commit_log(spark: SparkSession, model_path: str):
+def commit_log(spark: SparkSession, model_path: str) -> DataFrame:
     """Every committed save at ``model_path``: run_id, run_path, committed_at_ms, info."""
     return spark.read.schema(COMMIT_SCHEMA).json(join_path(model_path, "commits"))
 

@@ -6,13 +6,11 @@ The model minimises, over the training rows,
 
 with the penalty on w in the original feature scale and none on b.  The
 distributed Newton solver of :mod:`clickforge.operators.logistic` solves it
-to a gradient of ``gtol`` within ``max_iter`` outer iterations, and the
-result is wrapped in Spark's ``LogisticRegressionModel`` for scoring and
-saving.  The coefficient vector lives on the driver and is broadcast to the
-executors on every pass, so the vector width is checked against
-``max_width`` before any solver pass.  The width is the sum of the
-vocabulary sizes plus the scalar blocks, known right after the vocabulary
-fit.
+to a gradient of ``gtol`` within ``max_iter`` outer iterations.
+
+The weight of a category is stored beside it in the vocabulary, so a row is
+scored by the lookups that find its categories.  Neither fitting nor scoring
+holds all weights in one place, whatever the width of the feature vector.
 
 The objective and its gradient are recomputed at the fitted point with
 DataFrame aggregations (:func:`objective_and_gradient`), so a fit can be
@@ -21,26 +19,19 @@ shown to have reached the optimum.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-import numpy as np
-
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import DenseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickforge.functions.columns import is_binary_label
-from clickforge.operators.logistic import LogisticFit, train_logistic
+from clickforge.operators.logistic import Block, LogisticFit, train_logistic
+from clickforge.operators.stages import LinearScore
 from clickforge.plans import features as feat
 from clickforge.plans.spec import FeatureSpec
-
-# Widest feature vector trained by default: the solver keeps several dense
-# copies of the coefficients per task and on the driver.
-DEFAULT_MAX_WIDTH = 20_000_000
+from clickforge.workspace import ensure_checkpoint_dir, join_path
 
 
 @dataclass(frozen=True)
@@ -51,7 +42,8 @@ class SolverSettings:
     reg_param: float = 0.001
     standardization: bool = False
     gtol: float = 1e-7
-    max_width: int = DEFAULT_MAX_WIDTH
+    # Longest solver vector that the driver keeps; the default suits a driver of a few GB.
+    range_slots: int | None = None
 
 
 @dataclass
@@ -88,85 +80,92 @@ def train(df: DataFrame, spec: FeatureSpec, settings: SolverSettings = SolverSet
     ``df`` must already hold only usable labels (see :func:`checked_labels`
     and :func:`binary_rows`).
     """
-    features = feat.fit_features(df, spec, **feature_kwargs)
+    features = feat.fit_features(df, spec, assemble=False, **feature_kwargs)
     return fit_classifier(features, df, spec, settings)
 
 
+def _vector_blocks(spec: FeatureSpec, sizes: dict[str, int]) -> list[Block]:
+    """The blocks of the feature vector with the columns that feed them."""
+    return ([Block(feat.index_col(b), sizes[b], True) for b in spec.one_hot_blocks]
+            + [Block(c, 1, False) for c in feat.scalar_columns(spec)])
+
+
 def fit_classifier(features: PipelineModel, df: DataFrame, spec: FeatureSpec,
                    settings: SolverSettings) -> Trained:
     """Fit only the classifier on top of already fitted feature stages."""
     if settings.standardization:
         raise ValueError("a penalty on standardised coefficients is not supported")
     vocab = feat.vocabulary_stage(features)
-    width = feat.vector_width(spec, vocab.sizes if vocab else {})
-    if width > settings.max_width:
-        raise ValueError(
-            f"feature vector has {width} slots, above the limit of {settings.max_width}")
+    blocks = _vector_blocks(spec, vocab.sizes if vocab else {})
     # Every solver pass runs one task per partition: a small input read as a couple of file
     # splits is spread over all cores (large inputs have more splits than cores).  The raw rows
     # are counted and moved, as they need no join yet.
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         df = df.repartition(cores)
-    vectors = features.transform(df).select(feat.FEATURES_COL, spec.label)
-    group = np.concatenate([
-        np.full(w, g, dtype=np.int64)
-        for g, (_, w, _, _) in enumerate(feat.block_widths_list(spec, vocab.sizes if vocab else {}))])
-    fit, lr = train_logistic(vectors, feat.FEATURES_COL, spec.label, width,
-                             settings.reg_param, settings.max_iter, settings.gtol, group=group)
-    return Trained(PipelineModel(stages=[*features.stages, lr]), fit, width)
+    fit = train_logistic(features.transform(df), blocks, spec.label, settings.reg_param,
+                         settings.max_iter, settings.gtol, settings.range_slots)
+    return Trained(_scoring_pipeline(features, spec, fit), fit, sum(b.width for b in blocks))
 
 
-def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:
+def _scoring_pipeline(features: PipelineModel, spec: FeatureSpec, fit: LogisticFit) -> PipelineModel:
+    """The feature stages with the weights in their vocabulary, and the final score."""
+    spark = fit.weights.sparkSession
+    vocab = feat.vocabulary_stage(features)
+    sizes = vocab.sizes if vocab else {}
+    first_scalar = sum(sizes.values())
+    scalars = {slot: weight for slot, weight in
+               fit.weights.where(F.col("slot") >= first_scalar).collect()}
+    stages = list(features.stages)
+    terms = []
+    if vocab:
+        folder = join_path(ensure_checkpoint_dir(spark), f"weights-{uuid.uuid4().hex}")
+        (vocab.vocabulary.drop("weight")
+         .withColumn("slot", feat.slot_of_value(spec, sizes))
+         .join(fit.weights, "slot").drop("slot").write.parquet(folder))
+        terms = [feat.weight_col(b) for b in spec.one_hot_blocks]
+        stages[stages.index(vocab)] = vocab.weighted(spark.read.parquet(folder), terms)
+    columns = feat.scalar_columns(spec)
+    stages.append(LinearScore(
+        termCols=terms, inputCols=columns, intercept=fit.intercept,
+        weights=[scalars[first_scalar + i] for i in range(len(columns))]))
+    return PipelineModel(stages=stages)
+
+
+def score_stage(model: PipelineModel) -> LinearScore:
     st = model.stages[-1]
-    if not isinstance(st, LogisticRegressionModel):
-        raise ValueError("pipeline does not end with a logistic regression model")
+    if not isinstance(st, LinearScore):
+        raise ValueError("pipeline does not end with a linear score")
     return st
 
 
-def feature_part(model: PipelineModel) -> PipelineModel:
-    """The pipeline without its classifier."""
-    return PipelineModel(stages=model.stages[:-1])
-
-
 def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rows of ``df`` with margin, probability (positive class) and prediction.
 
     ``keep`` lists the input columns to carry along (all by default).
     """
-    out = model.transform(df)
     keep = list(df.columns) if keep is None else keep
-    return out.select(*keep,
-                      vector_to_array(F.col("rawPrediction"))[1].alias("margin"),
-                      vector_to_array(F.col("probability"))[1].alias("probability"),
-                      F.col("prediction"))
-
-
-def coefficient_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    """(slot, coefficient) for every slot, plus slot -1 for the intercept.
-
-    The coefficients are the solver's dense vector, already on the driver;
-    it travels as one row and is exploded by Spark.
-    """
-    lr = logistic_stage(model)
-    vec = DenseVector(lr.coefficients.toArray())
-    one = spark.createDataFrame(
-        [(vec, float(lr.intercept))],
-        T.StructType([T.StructField("w", VectorUDT()), T.StructField("b", T.DoubleType())]))
-    slots = one.select(F.posexplode(vector_to_array("w")).alias("slot", "coefficient"))
-    return (slots.select(F.col("slot").cast("int"), "coefficient")
-                 .unionByName(one.select(F.lit(-1).alias("slot"), F.col("b").alias("coefficient"))))
+    return model.transform(df).select(*keep, "margin", "probability", "prediction")
 
 
 def described_coefficients(spark: SparkSession, model: PipelineModel, spec: FeatureSpec) -> DataFrame:
     """slot, block, value, coefficient; the intercept is slot -1, block 'intercept'."""
-    layout = feat.vector_layout(spark, spec, feat.vocabulary_stage(model))
-    coefs = coefficient_table(spark, model)
-    joined = coefs.join(layout, on="slot", how="left")
-    return joined.select(
-        "slot",
-        F.when(F.col("slot") == -1, F.lit("intercept")).otherwise(F.col("block")).alias("block"),
-        "value", "coefficient")
+    vocab, last = feat.vocabulary_stage(model), score_stage(model)
+    first = sum(vocab.sizes.values()) if vocab else 0
+    scalars = [(first + i, block, None, weight) for i, ((block, _), weight) in
+               enumerate(zip(spec.scalar_blocks, last.getWeights(), strict=True))]
+    rows = spark.createDataFrame([*scalars, (-1, "intercept", None, last.getIntercept())],
+                                 "slot long, block string, value string, coefficient double")
+    if vocab:
+        rows = vocab.vocabulary.select(
+            feat.slot_of_value(spec, vocab.sizes).alias("slot"), "block", "value",
+            F.col("weight").alias("coefficient")).unionByName(rows)
+    return rows.withColumn("slot", F.col("slot").cast(feat.slot_type(first + len(scalars))))
+
+
+def coefficient_table(spark: SparkSession, model: PipelineModel, spec: FeatureSpec) -> DataFrame:
+    """(slot, coefficient) for every slot, plus slot -1 for the intercept."""
+    return described_coefficients(spark, model, spec).select("slot", "coefficient")
 
 
 def _softplus(m):
@@ -183,27 +182,29 @@ def objective_and_gradient(spark: SparkSession, model: PipelineModel, df: DataFr
     """Penalised mean objective and the largest |gradient| component at the model.
 
     Distributed: margins come from scoring, the per-slot gradient sums from
-    exploding the sparse vectors and summing by slot.
+    exploding the entries of each row and summing by slot.
     """
-    lr = logistic_stage(model)
-    w = lr.coefficients.toArray()
-    scored = model.transform(df).select(
-        feat.FEATURES_COL, F.col(spec.label).alias("y"),
-        vector_to_array(F.col("rawPrediction"))[1].alias("m"))
-    scored = scored.withColumn("r", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("y"))
+    vocab = feat.vocabulary_stage(model)
+    blocks = _vector_blocks(spec, vocab.sizes if vocab else {})
+    scored = model.transform(df).withColumn("_y", F.col(spec.label)).withColumn(
+        "_r", F.col("probability") - F.col("_y"))
     totals = scored.agg(F.count(F.lit(1)).alias("n"),
-                        F.sum(row_loss("m", "y")).alias("loss"),
-                        F.sum("r").alias("r")).first()
+                        F.sum(row_loss("margin", "_y")).alias("loss"),
+                        F.sum("_r").alias("r")).first()
     n = int(totals["n"])
-    penalty = 0.5 * reg_param * float((w * w).sum())
-    objective = float(totals["loss"]) / n + penalty
-    grads = (feat.sparse_entries(scored, keep=["r"])
-                 .groupBy("slot").agg((F.sum(F.col("r") * F.col("value")) / F.lit(n)).alias("g")))
-    coefs = coefficient_table(spark, model).where(F.col("slot") >= 0)
-    full = (coefs.join(grads, on="slot", how="left")
-                 .select((F.coalesce(F.col("g"), F.lit(0.0))
-                          + F.lit(reg_param) * F.col("coefficient")).alias("g")))
-    max_w = full.agg(F.max(F.abs("g"))).first()[0] or 0.0
-    g_b = abs(float(totals["r"]) / n)
-    return {"rows": n, "width": int(len(w)), "objective": objective,
-            "max_abs_gradient": float(max(max_w, g_b))}
+    entries, first = [], 0
+    for b in blocks:
+        place = F.when(F.col(b.column) < b.width, F.col(b.column)) if b.one_hot else F.lit(0)
+        entries.append(F.struct(
+            (F.lit(first) + place).cast("long").alias("slot"),
+            (F.col("_r") * (F.lit(1.0) if b.one_hot else F.col(b.column))).alias("g")))
+        first += b.width
+    grads = (scored.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+             .where("slot is not null").groupBy("slot").agg((F.sum("g") / F.lit(n)).alias("g")))
+    coefs = coefficient_table(spark, model, spec).where(F.col("slot") >= 0)
+    largest, squares = (coefs.join(grads, on="slot", how="left").agg(
+        F.max(F.abs(F.coalesce(F.col("g"), F.lit(0.0)) + F.lit(reg_param) * F.col("coefficient"))),
+        F.sum(F.col("coefficient") * F.col("coefficient"))).first())
+    return {"rows": n, "width": first,
+            "objective": float(totals["loss"]) / n + 0.5 * reg_param * (squares or 0.0),
+            "max_abs_gradient": max(largest or 0.0, abs(float(totals["r"]) / n))}

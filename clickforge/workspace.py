@@ -70,12 +70,29 @@ def dataset_root(spark: SparkSession, source_dir: str) -> str:
     return f"{output_root(spark)}/{tag}-{digest}"
 
 
+_OWN_FOLDERS: set[str] = set()
+
+
+def own_folder(path: str) -> str:
+    """Note that the calling code creates ``path`` now; only such folders can be removed."""
+    _OWN_FOLDERS.add(path)
+    return path
+
+
+def is_own_folder(path: str) -> bool:
+    """Whether this process created ``path`` and hasn't removed it."""
+    return path in _OWN_FOLDERS
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the calling code created itself in this run."""
+    """Delete a folder that this process created; any other path is an error."""
+    if path not in _OWN_FOLDERS:
+        raise ValueError(f"{path} was not created by this process")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+    _OWN_FOLDERS.discard(path)
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 from collections import Counter
 
@@ -237,8 +238,22 @@ def test_one_class_gives_zero_coefficients_and_infinite_intercept(spark):
 
     df = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0), (1.0, None)], "label double, x double")
     trained = training.train(df, FeatureSpec(numeric=("x",)))
-    lr = training.logistic_stage(trained.model)
-    assert list(lr.coefficients) == [0.0] and lr.intercept == math.inf
+    last = training.score_stage(trained.model)
+    assert last.getWeights() == [0.0] and last.getIntercept() == math.inf
+
+
+def test_fit_is_the_same_however_the_vectors_are_cut(spark, small):
+    """A few slots for each range spread the solver's vectors over many tasks."""
+    spec = common.spec(spark, small, "v1")
+    rows = common.training_impressions(spark, small)
+    settings = common.version(spark, small, "v1").settings()
+    whole = training.train(rows, spec, settings)
+    cut = training.train(rows, spec, dataclasses.replace(settings, range_slots=whole.width // 9))
+    assert cut.fit.max_abs_gradient <= settings.gtol
+    both = [training.coefficient_table(spark, t.model, spec).toPandas().sort_values("slot")
+            for t in (whole, cut)]
+    assert list(both[0].slot) == list(both[1].slot) == list(range(-1, whole.width))
+    assert np.allclose(both[0].coefficient, both[1].coefficient, atol=1e-7)
 
 
 @pytest.mark.parametrize("label", [None, 0.5, -1.0, 2.0])

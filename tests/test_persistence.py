@@ -8,6 +8,7 @@ import sys
 import tempfile
 
 import pandas as pd
+import pytest
 
 from clickforge.jobs import versions
 from clickforge.plans import persistence
@@ -54,3 +55,36 @@ def test_a_later_save_replaces_the_current_model(spark, small):
     second = persistence.current_run(spark, path)
     assert first["run_id"] < second["run_id"]
     assert persistence.load_model(spark, path) is not None
+
+
+def test_saves_leave_the_current_model_and_the_one_before(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from clickforge.operators.stages import RenameColumn
+
+    path = f"{tmp_path}/model"
+    for name in "abc":
+        model = PipelineModel(stages=[RenameColumn(inputCol="x", outputCol=name)])
+        persistence.save_model(spark, model, path)
+    assert len(os.listdir(f"{path}/runs")) == 2
+    assert persistence.load_model(spark, path).stages[0].getOutputCol() == "c"
+    assert persistence.commit_log(spark, path).count() == 3
+    assert persistence.replaced_runs(spark, path).count() == 1
+
+
+def test_runs_of_another_process_are_listed_and_stay(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from clickforge import workspace
+    from clickforge.operators.stages import RenameColumn
+
+    path = f"{tmp_path}/model"
+    model = PipelineModel(stages=[RenameColumn(inputCol="x", outputCol="y")])
+    first = persistence.save_model(spark, model, path)
+    workspace._OWN_FOLDERS.discard(first)  # as if an earlier process had saved it
+    for _ in range(2):
+        persistence.save_model(spark, model, path)
+    assert os.path.isdir(first)
+    assert [r.run_path for r in persistence.replaced_runs(spark, path).collect()] == [first]
+    with pytest.raises(ValueError, match="not created by this process"):
+        workspace.remove_own_folder(spark, first)

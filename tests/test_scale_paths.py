@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from clickforge.jobs import common
 from clickforge.plans import features as feat
+from clickforge.plans import training
 from tests.conftest import bag
 
 
@@ -21,3 +22,16 @@ def test_shuffle_lookup_of_large_vocabularies_matches_broadcast(spark, small):
         b = feat.sparse_entries(split.transform(df), keep=[key]).collect()
         assert bag(a) == bag(b)
         assert split.transform(df).count() == df.count()
+
+
+def test_scores_are_the_same_by_shuffle_and_broadcast_lookup(spark, small):
+    """Rarer categories take their weights through a shuffle join as well."""
+    spec = common.spec(spark, small)
+    rows = common.training_impressions(spark, small)
+    requests = spark.read.parquet(f"{small}/score_requests.parquet")
+    model = training.train(rows, spec).model
+    vocabulary = feat.vocabulary_stage(model)
+    assert max(vocabulary.sizes.values()) > 50
+    expected = training.score(model, requests, ["request_id"]).collect()
+    vocabulary._set(broadcastLimit=50)
+    assert bag(training.score(model, requests, ["request_id"]).collect()) == bag(expected)
