@@ -87,12 +87,14 @@ def parsed_csv(spark: SparkSession, folder: str) -> DataFrame:
     return csv_source.parse_lines(tables.csv_lines(spark, folder))
 
 
-def source_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
+def source_table(spark: SparkSession, folder: str, source: str | DataFrame) -> DataFrame:
     """Typed rows of a training source.
 
-    ``source`` names a table of ``folder``; with a slash in it, it is the path or URI of a folder
-    of headerless CSV files.
+    ``source`` is a table, read from anywhere, or the name of one in ``folder``; with a slash in
+    it, it is the path or URI of a folder of headerless CSV files.
     """
+    if isinstance(source, DataFrame):
+        return source
     if "/" in source:
         return csv_source.read_csv_files(spark, source)
     if source == "train_csv_lines":
@@ -100,7 +102,7 @@ def source_table(spark: SparkSession, folder: str, source: str) -> DataFrame:
     return tables.read_table(spark, folder, source)
 
 
-def training_table(spark: SparkSession, folder: str, source: str, spec: FeatureSpec) -> DataFrame:
+def training_table(spark: SparkSession, folder: str, source: str | DataFrame, spec: FeatureSpec) -> DataFrame:
     """Training rows of a source whose schema suits the roles.
 
     CSV must have a label of 0 or 1 in every row (another one fails the job); of other tables,
@@ -108,7 +110,7 @@ def training_table(spark: SparkSession, folder: str, source: str, spec: FeatureS
     """
     table = source_table(spark, folder, source)
     require_columns(spec, table.schema)
-    if "/" in source or source == "train_csv_lines":
+    if isinstance(source, str) and ("/" in source or source == "train_csv_lines"):
         return training.checked_labels(table, spec.label)
     return training.binary_rows(table, spec.label)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.jobs import common
-from clickforge.operators.metrics import auc_summary, binned_auc
+from clickforge.operators.metrics import auc_summary, binned_auc, exact_auc
 from clickforge.plans import features as feat
 from clickforge.plans import training
 from clickforge.sources import tables
@@ -44,9 +44,13 @@ def approx_training_auc(spark: SparkSession, folder: str) -> DataFrame:
                             keep=["label"])
     counts = scored.agg(F.count(F.lit(1)).alias("rows"),
                         F.sum(F.when(F.col("label") == 1.0, 1).otherwise(0)).alias("pos")).first()
-    auc, bound = binned_auc(scored, bins=100_000)
-    if auc is not None and bound > 0.005:
-        auc, bound = binned_auc(scored, bins=2_000_000)
+    bins = 100_000
+    auc, bound = binned_auc(scored, bins=bins)
+    while auc is not None and bound > 0.005 and bins < 10 ** 8:
+        bins *= 10
+        auc, bound = binned_auc(scored, bins=bins)
+    if auc is not None and bound > 0.005:  # many clicks and non-clicks share single scores
+        auc = exact_auc(scored)
     return spark.createDataFrame([(int(counts["rows"]), int(counts["pos"] or 0), auc)],
                                  "rows bigint, positives bigint, approx_auc double")
 

@@ -19,6 +19,7 @@ from clickforge.jobs.versions import saved_v1
 from clickforge.plans import persistence, training
 from clickforge.sources import tables
 from clickforge.streaming import runner
+from clickforge.streaming.keyed_table import KeyedTable
 from clickforge.workspace import dataset_root, join_path, own_folder, remove_own_folder
 
 
@@ -128,24 +129,46 @@ def stream_unseen_by_window(spark: SparkSession, folder: str) -> DataFrame:
             .agg(*[F.sum(c).alias(c) for c in ("requests", "unseen_ad_rows", "missing_uid_rows")]))
 
 
-def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the request stream with the saved v1 model; one current score per request.
+SCORES = ("request_id long, event_ts timestamp_ntz, ingest_ts timestamp_ntz, "
+          "probability double, prediction double")
+
 
-    The model is loaded once per run and never refitted.  Scores are
-    appended exactly once; the keyed table keeps, per request, the copy with
-    the latest ingest time (then the highest probability).
+def score_request_stream(spark: SparkSession, folder: str, compact_every: int = 8,
+                         bytes_per_batch: int = runner.BATCH_BYTES) -> KeyedTable:
+    """Score new requests with the saved v1 model into a table of current scores.
+
+    The model is loaded once per run and never refitted.  The table keeps, per request, the
+    copy with the latest ingest time (then the highest probability, then the latest event time)
+    and is compacted every ``compact_every`` batches.
     """
     common.start(spark)
     out, ckpt = _paths(spark, folder, "score_requests")
     model = saved_v1(spark, folder)
-    src = runner.source_stream(spark, tables.table_path(folder, "score_requests"),
-                               tables.REQUESTS_SCHEMA)
-    scored = training.score(model, src, keep=["request_id", "event_ts", "ingest_ts"])
-    runner.append_exactly_once(
-        scored.select("request_id", "event_ts", "ingest_ts", "probability", "prediction"),
-        out, ckpt)
-    table = spark.read.parquet(out)
-    return runner.keyed_latest(table, "request_id", [F.col("ingest_ts"), F.col("probability")])
+    scores = KeyedTable(spark, out, SCORES, "request_id", ["ingest_ts", "probability", "event_ts"])
+
+    def score(batch: DataFrame, number: int) -> None:
+        scores.add(training.score(model, batch, ["request_id", "event_ts", "ingest_ts"])
+                   .drop("margin"), number)
+        if (number + 1) % compact_every == 0:
+            scores.compact()
+
+    (runner.source_stream(spark, tables.table_path(folder, "score_requests"),
+                          tables.REQUESTS_SCHEMA, bytes_per_batch)
+     .writeStream.foreachBatch(score).option("checkpointLocation", ckpt)
+     .trigger(availableNow=True).start().awaitTermination())
+    return scores
+
+
+def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the request stream; one current score per request."""
+    return score_request_stream(spark, folder).latest()
+
+
+def stream_score_requests_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the request stream, compact once more and read the compacted table alone."""
+    scores = score_request_stream(spark, folder)
+    scores.compact()
+    return scores.compacted()
 
 
 # Reference SQL (DuckDB) of the jobs above, over views named after the tables.

@@ -29,7 +29,8 @@ SUMMARY_SCHEMA = ("model_version string, model_path string, train_rows bigint, "
                   "width int, objective double")
 
 
-def train_version(spark: SparkSession, folder: str, name: str, source: str | None = None,
+def train_version(spark: SparkSession, folder: str, name: str,
+                  source: str | DataFrame | None = None,
                   model_path: str | None = None) -> tuple[training.Trained, str]:
     """Fit version ``name`` and save it; returns the fit and the path.
 
@@ -39,13 +40,14 @@ def train_version(spark: SparkSession, folder: str, name: str, source: str | Non
     cfg = common.version(spark, folder, name)
     spec = common.spec(spark, folder, name)
     spec.require_valid()
-    source = source or cfg.train_table
+    source = cfg.train_table if source is None else source
     rows = common.training_table(spark, folder, source, spec)
     trained = training.train(rows, spec, cfg.settings())
     path = common.model_location(spark, folder, model_path or cfg.model_path)
     persistence.save_model(spark, trained.model, path, info={
         "model_version": name, "train_rows": trained.fit.rows, "width": trained.width,
-        "objective": trained.fit.objective, "source": source})
+        "objective": trained.fit.objective,
+        "source": source if isinstance(source, str) else "table"})
     return trained, path
 
 
@@ -67,7 +69,7 @@ def train_model_version(spark: SparkSession, folder: str, name: str = "v1") -> D
                         "coefficient")
 
 
-def train_from_source(spark: SparkSession, folder: str, source: str,
+def train_from_source(spark: SparkSession, folder: str, source: str | DataFrame,
                       model_path: str = "models/from_source") -> DataFrame:
     """Train v1 from any table or CSV folder, save it under its own path, list its coefficients."""
     trained, _ = train_version(spark, folder, "v1", source, model_path)

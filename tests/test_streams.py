@@ -6,9 +6,11 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickforge.jobs import streams
+from clickforge.plans import training
 from tests.conftest import bag, duckdb_rows
 
 CONFIG_TABLES = ["feature_roles", "model_versions", "train_csv_lines"]
@@ -76,8 +78,6 @@ def test_request_scores_keep_the_latest_copy(spark, small):
     _deliver(folder, "score_requests", parts[1])
     table = streams.stream_score_requests(spark, folder).toPandas()
     assert table.request_id.is_unique
-    from clickforge.plans import training
-
     requests = spark.read.parquet(os.path.join(small, "score_requests.parquet"))
     scored = training.score(versions.saved_v1(spark, folder), requests,
                             keep=["request_id", "ingest_ts"]).toPandas()
@@ -88,3 +88,40 @@ def test_request_scores_keep_the_latest_copy(spark, small):
     assert (merged.ingest_ts == merged.ingest_ts_expected).all()
     assert ((merged.probability - merged.probability_expected).abs() < 1e-12).all()
     assert ((merged.probability > 0.5) == (merged.prediction == 1.0)).all()
+
+
+def test_compaction_changes_no_score_even_when_it_stops(spark, small, monkeypatch):
+    from clickforge.jobs import versions
+    from clickforge.streaming.keyed_table import KeyedTable
+
+    folder, parts = _split_copy(spark, small, "score_requests", 6, "ingest_ts")
+    versions.train_click_model(spark, folder)
+    _deliver(folder, "score_requests", parts[0])
+    _deliver(folder, "score_requests", parts[1])
+    first = streams.score_request_stream(spark, folder, compact_every=1, bytes_per_batch=1)
+    assert bag(first.latest().collect()) == bag(first.compacted().collect())
+    for p in parts[2:]:
+        _deliver(folder, "score_requests", p)
+    switch = KeyedTable._switch
+
+    def stop(self, version, path, last_batch):
+        if last_batch == 3:
+            raise RuntimeError("stopped before the switch")
+        switch(self, version, path, last_batch)
+
+    monkeypatch.setattr(KeyedTable, "_switch", stop)
+    with pytest.raises(Exception, match="stopped before the switch"):
+        streams.score_request_stream(spark, folder, compact_every=2, bytes_per_batch=1)
+    monkeypatch.undo()
+    scores = streams.score_request_stream(spark, folder, compact_every=4, bytes_per_batch=1)
+    before = scores.latest().collect()
+    scores.compact()
+    scores.compact()
+    assert bag(scores.compacted().collect()) == bag(before) == bag(scores.latest().collect())
+    whole = KeyedTable(spark, f"{folder}/whole", streams.SCORES, "request_id", scores.rank)
+    model = versions.saved_v1(spark, folder)
+    requests = spark.read.parquet(os.path.join(small, "score_requests.parquet"))
+    whole.add(training.score(model, requests, ["request_id", "event_ts", "ingest_ts"])
+              .drop("margin"), 0)
+    assert bag(whole.latest().collect()) == bag(before)
+    assert len(before) == requests.select("request_id").distinct().count()
