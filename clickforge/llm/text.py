@@ -93,14 +93,19 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES,
         first = last
 
 
-def prefix_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Running hash of a byte array: ``span_hash`` reads any span from it."""
-    up, down = _TABLES.upto(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=total[1:])
+def running_hash(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running hash of 64-bit values: ``span_hash`` reads any span from it."""
+    up, down = _TABLES.upto(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=total[1:])
     return total, down
 
 
+def prefix_hash(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running hash of a byte array."""
+    return running_hash(_BYTE_VALUE[data])
+
+
 def span_hash(running: tuple[np.ndarray, np.ndarray], start: np.ndarray,
               end: np.ndarray) -> np.ndarray:
     """Hashes of the spans [start, end) of the array given to ``prefix_hash``."""
