@@ -30,7 +30,7 @@ from clickforge.workspace import ensure_checkpoint_dir, ship_package
 #: Words of the longest phrase.
 LONGEST = 5
 #: Words of a shard that a task holds at once, and bytes of text that a task should get.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 2_000_000
 TASK_BYTES = 64 << 20
 #: Bytes of text for each group of the packed counts.
 GROUP_BYTES = 32 << 20
@@ -67,7 +67,7 @@ def phrase_words(data: np.ndarray, offsets: np.ndarray, language: np.ndarray,
     cuts = offsets[(offsets > 0) & (offsets < n)]
     cuts = cuts[inside[cuts + 1] & inside[cuts]]
     start[cuts] = end[cuts] = True
-    s, e = np.flatnonzero(start), np.flatnonzero(end)
+    s, e = np.flatnonzero(start).astype(np.int32), np.flatnonzero(end).astype(np.int32)
     text = np.searchsorted(offsets, s, "right") - 1
     ends = np.concatenate([[0], np.cumsum(_ENDS[data])])
     follows = np.zeros(len(s), bool)
@@ -192,7 +192,7 @@ class Collocations:
         parts, blocks, size = [], [], 0
         for batch in batches:
             data, offs = tx.text_bytes(batch["text"])
-            language = pa.compute.index_in(batch["lang"], index).to_numpy()
+            language = pa.compute.index_in(batch["lang"], index).to_numpy().astype(np.int16)
             for i, j in tx.blocks(offs):
                 part = data[offs[i]:offs[j]]
                 words = phrase_words(part, offs[i:j + 1] - offs[i], language[i:j], salt)
@@ -210,15 +210,17 @@ class Collocations:
         support, shards = self.support, self._shards
 
         def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            marks = np.zeros(FILTER_BITS, bool)
+            marks = np.zeros(FILTER_BITS // 8, np.uint8)
             for words, _ in shards(batches, names):
                 here = np.bincount(words.language, minlength=len(names))
                 # Rounded up: a count reaches the share of the support exactly or exceeds it.
                 least = np.array([-(-support * int(s) // max(1, int(n)))
                                   for s, n in zip(here, totals, strict=True)])
                 for key in frequent_phrases(words, least):
-                    marks[(key & np.uint64(FILTER_BITS - 1)).astype(np.int64)] = True
-            parts = np.packbits(marks, bitorder="little").reshape(-1, _PART)
+                    slot = key & np.uint64(FILTER_BITS - 1)
+                    np.bitwise_or.at(marks, (slot >> np.uint64(3)).astype(np.int64),
+                                     np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
+            parts = marks.reshape(-1, _PART)
             used = np.flatnonzero(parts.any(axis=1))
             for i in range(0, len(used), 512):
                 some = used[i:i + 512]
@@ -236,11 +238,10 @@ class Collocations:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for words, _ in shards(batches, names):
-                key = np.concatenate([k for _, _, k in marked_phrases(words, sent.value)])
-                key.sort()
-                heads = run_starts(key)
-                number = np.diff(np.append(heads, len(key)))
-                key = key[heads]
+                found = [np.unique(k, return_counts=True) for _, _, k in marked_phrases(words, sent.value)]
+                key, number = (np.concatenate(x) for x in zip(*found, strict=True))
+                order = np.argsort(key)
+                key, number = key[order], number[order]
                 yield from binary_rows(schema, [
                     (b, pack_sorted(key[i:j]), pack(number[i:j]))
                     for b, i, j in bucket_slices(key, groups)])
