@@ -171,15 +171,17 @@ class Collocations:
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 data, offs = tx.text_bytes(batch["text"])
-                inside = ~_OUTSIDE[data]
-                first = inside.copy()
-                first[1:] &= ~inside[:-1]
-                cuts = offs[(offs > 0) & (offs < len(data))]
-                first[cuts] = inside[cuts]
-                total = np.concatenate([[0], np.cumsum(first)])[offs]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["lang"], pa.array(np.diff(total)), pa.array(np.diff(offs))],
-                    ["lang", "n", "bytes"])
+                for i, j in tx.blocks(offs):
+                    cut = offs[i:j + 1] - offs[i]
+                    inside = ~_OUTSIDE[data[offs[i]:offs[j]]]
+                    first = inside.copy()
+                    first[1:] &= ~inside[:-1]
+                    edge = cut[(cut > 0) & (cut < len(first))]
+                    first[edge] = inside[edge]
+                    total = np.searchsorted(np.flatnonzero(first), cut)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["lang"][i:j], pa.array(np.diff(total)), pa.array(np.diff(cut))],
+                        ["lang", "n", "bytes"])
 
         return (texts.mapInArrow(measure, "lang string, n long, bytes long")
                 .groupBy("lang").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes")))
