@@ -9,7 +9,8 @@ documents, the part of the support that is the shard's share of the language's w
 3. All phrases in the filter are counted exactly over all shards.
 
 The filter may let others through; they are counted as well and dropped by their exact count.
-Phrases are known by a hash of their language and words until the frequent ones are read out.
+Phrases are known by a hash of their language and words until the frequent ones are read out,
+each by the first shard that holds it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -113,8 +115,7 @@ def marked_phrases(words: Words, marks: np.ndarray) -> Iterator[tuple[int, np.nd
     for size in range(1, LONGEST + 1):
         if size > 1:
             at, key = longer(words, at, key, size)
-        slot = (key & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-        inside = (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+        inside = _inside(key, marks)
         at, key = at[inside], key[inside]
         yield size, at, key
 
@@ -127,6 +128,23 @@ def _marks(rows: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _slots(rows: DataFrame, column: str) -> np.ndarray:
+    """A filter of the last bits of a column."""
+    slot = F.col(column).bitwiseAND(FILTER_BITS - 1)
+    return _marks(rows.groupBy(F.shiftright(slot, 15).alias("part"))
+                  .agg(F.bitmap_construct_agg(slot.bitwiseAND(_PART * 8 - 1))))
+
+
+def _inside(key: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    slot = (key & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (marks[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _owned(key: np.ndarray, shard: np.ndarray | int) -> np.ndarray:
+    """Hash of phrases in a shard."""
+    return tx.mix(key ^ tx.mix(np.asarray(shard).astype(np.uint64) + np.uint64(1)))
+
+
 class Collocations:
     """Phrases of 2 to 5 words that occur ``support`` times or more in their language."""
 
@@ -159,11 +177,13 @@ class Collocations:
         local = _marks(self._mined(texts, names, totals).groupBy("part").agg(F.expr("bitmap_or_agg(bits)")))
         groups = int(total_bytes // GROUP_BYTES) + cores
         counts = self._counted(texts, names, local, groups).checkpoint()
-        slot = F.col("key").bitwiseAND(FILTER_BITS - 1)
-        exact = _marks(counts.groupBy(F.shiftright(slot, 15).alias("part"))
-                       .agg(F.bitmap_construct_agg(slot.bitwiseAND(_PART * 8 - 1))))
-        read = self._read_out(texts, names, exact).dropDuplicates(["key"])
-        return read.join(counts, "key").select("lang", "phrase", "size", "a").checkpoint(), sizes.select("lang", "n")
+        read = self._read_out(texts, names, local, _slots(counts, "owner"), True).checkpoint()
+        # A source whose rows come in other shards when it is read again leaves some phrases.
+        left = counts.join(read, "key", "left_anti")
+        if not left.isEmpty():
+            read = read.unionByName(self._read_out(texts, names, local, _slots(left, "key"), False))
+        found = counts.join(read.dropDuplicates(["key"]), "key")
+        return found.select("lang", "phrase", "size", "a").checkpoint(), sizes.select("lang", "n")
 
     def _sizes(self, texts: DataFrame) -> DataFrame:
         """Words and bytes of each language."""
@@ -187,11 +207,12 @@ class Collocations:
                 .groupBy("lang").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes")))
 
     @staticmethod
-    def _shards(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[Words, list]]:
-        """The words of a task's texts in shards, and the bytes of each block with its first word."""
+    def _shards(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[tuple[Words, list, int]]:
+        """A task's texts in shards: words, bytes of each block with its first word, and number."""
         index = pa.array(names, pa.string())
         salt = tx.mix(np.arange(1, len(names) + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
         parts, blocks, size = [], [], 0
+        shard = TaskContext.get().partitionId() << 20
         for batch in batches:
             data, offs = tx.text_bytes(batch["text"])
             language = pa.compute.index_in(batch["lang"], index).to_numpy().astype(np.int16)
@@ -202,10 +223,11 @@ class Collocations:
                 blocks.append((size, part))
                 size += len(words.hash)
                 if size >= SHARD_WORDS:
-                    yield Words(*(np.concatenate(x) for x in zip(*parts, strict=True))), blocks
+                    yield Words(*(np.concatenate(x) for x in zip(*parts, strict=True))), blocks, shard
                     parts, blocks, size = [], [], 0
+                    shard += 1
         if size:
-            yield Words(*(np.concatenate(x) for x in zip(*parts, strict=True))), blocks
+            yield Words(*(np.concatenate(x) for x in zip(*parts, strict=True))), blocks, shard
 
     def _mined(self, texts: DataFrame, names: list[str], totals: np.ndarray) -> DataFrame:
         """Marks of the phrases that are frequent in a shard, as parts of the filter."""
@@ -213,7 +235,7 @@ class Collocations:
 
         def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             marks = np.zeros(FILTER_BITS // 8, np.uint8)
-            for words, _ in shards(batches, names):
+            for words, _, _ in shards(batches, names):
                 here = np.bincount(words.language, minlength=len(names))
                 # Rounded up: a count reaches the share of the support exactly or exceeds it.
                 least = np.array([-(-support * int(s) // max(1, int(n)))
@@ -236,41 +258,49 @@ class Collocations:
         """Exact number of occurrences of the phrases that reach the support."""
         support, shards = self.support, self._shards
         sent = texts.sparkSession.sparkContext.broadcast(marks)
-        schema = pa.schema([("bucket", pa.int32()), ("key", pa.binary()), ("count", pa.binary())])
+        schema = pa.schema([("bucket", pa.int32()), ("shard", pa.int64()), ("key", pa.binary()),
+                            ("count", pa.binary())])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for words, _ in shards(batches, names):
+            for words, _, shard in shards(batches, names):
                 found = [np.unique(k, return_counts=True) for _, _, k in marked_phrases(words, sent.value)]
                 key, number = (np.concatenate(x) for x in zip(*found, strict=True))
                 order = np.argsort(key)
                 key, number = key[order], number[order]
                 yield from binary_rows(schema, [
-                    (b, pack_sorted(key[i:j]), pack(number[i:j]))
+                    (b, shard, pack_sorted(key[i:j]), pack(number[i:j]))
                     for b, i, j in bucket_slices(key, groups)])
 
         def add_up(table: pa.Table) -> pa.Table:
-            key = column_values(table, "key", unpack_sorted)
+            keys = [unpack_sorted(x.as_buffer()) for x in table["key"]]
+            shard = np.repeat(table["shard"].to_numpy(), [len(k) for k in keys])
+            key = np.concatenate(keys)
             number = column_values(table, "count", dtype=np.int64)
             order = np.argsort(key, kind="stable")
-            key, number = key[order], number[order]
+            key, number, shard = key[order], number[order], shard[order]
             heads = run_starts(key)
-            total = np.add.reduceat(number, heads)
+            total, first = np.add.reduceat(number, heads), np.minimum.reduceat(shard, heads)
             enough = total >= support
-            return pa.table({"key": key[heads][enough].view(np.int64), "a": total[enough]})
+            key = key[heads][enough]
+            return pa.table({"key": key.view(np.int64), "a": total[enough],
+                             "owner": _owned(key, first[enough]).view(np.int64)})
 
-        return (texts.mapInArrow(count, "bucket int, key binary, count binary")
-                .groupBy("bucket").applyInArrow(add_up, "key long, a long"))
+        return (texts.mapInArrow(count, "bucket int, shard long, key binary, count binary")
+                .groupBy("bucket").applyInArrow(add_up, "key long, a long, owner long"))
 
-    def _read_out(self, texts: DataFrame, names: list[str], marks: np.ndarray) -> DataFrame:
-        """Language and words of the phrases in a filter, once from each shard."""
+    def _read_out(self, texts: DataFrame, names: list[str], marks: np.ndarray, wanted: np.ndarray,
+                  owned: bool) -> DataFrame:
+        """Language and words of the wanted phrases: from their owner, or once from each shard."""
         shards = self._shards
-        sent = texts.sparkSession.sparkContext.broadcast(marks)
+        sent = texts.sparkSession.sparkContext.broadcast((marks, wanted))
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for words, blocks in shards(batches, names):
+            for words, blocks, shard in shards(batches, names):
                 edges = np.array([first for first, _ in blocks])
-                for size, at, key in marked_phrases(words, sent.value):
-                    key, once = np.unique(key, return_index=True)
+                for size, at, key in marked_phrases(words, sent.value[0]):
+                    some = _inside(_owned(key, shard) if owned else key, sent.value[1])
+                    at = at[some]
+                    key, once = np.unique(key[some], return_index=True)
                     at = at[once]
                     of = np.searchsorted(edges, at, "right") - 1
                     phrases = [b" ".join(tx.LOWER_ASCII[blocks[b][1][s:e]].tobytes().split())
