@@ -14,7 +14,9 @@
    the same rounds; after four, each group is a set of equal windows.
 4. The repeated intervals go back to their documents, where the covered bytes are removed.
 
-Documents are known by the hash of their text, so copies share findings.
+Documents are known by the hash of their text.  A task sends a text once with the ids of all its
+copies, so the work and memory don't grow with their number; a text that has a copy loses all its
+bytes from ``length`` on, whatever the merge finds.
 """
 
 from __future__ import annotations
@@ -76,6 +78,22 @@ def _text_ids(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return tx.span_hash(running, offsets[:-1], offsets[1:]).view(np.int64)
 
 
+def _texts_once(table: pa.Table) -> tuple[np.ndarray, pa.Table]:
+    """The distinct texts of a bucket and their row ids, in ascending order."""
+    some = table.filter(table["text"].is_valid())
+    row, once = np.unique(some["row"].to_numpy(), return_index=True)
+    return row, some.take(once)
+
+
+def _found_once(doc: np.ndarray, pos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Findings without those that copies of a text repeat."""
+    order = np.lexsort((pos, doc))
+    doc, pos = doc[order], pos[order]
+    new = np.ones(len(doc), bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (pos[1:] != pos[:-1])
+    return doc[new], pos[new]
+
+
 def _smallest(key: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each value and the ``width - 1`` after it."""
     out, done = key.copy(), 1
@@ -117,7 +135,7 @@ def merge_orders(before: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     Returns, for each place of the merged order, its place in the shards laid end to end, and
     the first places of the groups that have their first ``DEPTH`` letters in common.
     """
-    shard = np.repeat(np.arange(len(before), dtype=np.int16), [len(b) for b in before])
+    shard = np.repeat(np.arange(len(before), dtype=np.int32), [len(b) for b in before])
     letters = np.concatenate(before)
     group = np.zeros(len(shard), np.int32)
     for _ in range(DEPTH):
@@ -151,7 +169,7 @@ def repeated_windows(shards: list[tuple[np.ndarray, np.ndarray]], weights: list[
         suffix.append(order - of)
         weight.append(w.astype(np.int32)[of])
         valid.append(order + np.int32(length) <= (begin[1:] - 1).astype(np.int32)[of])
-        owner.append(np.full(len(order), i, np.int16))
+        owner.append(np.full(len(order), i, np.int32))
     suffix, weight, owner, valid = (np.concatenate(x)[place] for x in (suffix, weight, owner, valid))
     total = np.add.reduceat(np.where(valid, weight, 0), starts, dtype=np.int64)
     twice = valid & np.repeat(total > 1, np.diff(np.append(starts, len(valid))))
@@ -255,14 +273,25 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
     texts = docs.select("doc_id", "text")
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
         for batch in batches:
-            data, offs = tx.text_bytes(batch["text"])
+            text = batch["text"].fill_null("")
+            data, offs = tx.text_bytes(text)
             rows = [_text_ids(data[offs[a]:offs[b]], offs[a:b + 1] - offs[a])
                     for a, b in tx.blocks(offs)]
-            row = np.concatenate(rows) if rows else np.zeros(0, np.int64)
+            if not rows:
+                continue
+            row = np.concatenate(rows)
+            order = np.argsort(row, kind="stable")
+            heads = run_starts(row[order])
+            once = order[heads]
+            known = np.array([r in sent for r in row[once].tolist()], bool)
+            sent.update(row[once].tolist())
+            ids = pa.ListArray.from_arrays(pa.array(np.append(heads, len(row)), pa.int32()),
+                                           batch["doc_id"].cast(pa.int64()).take(pa.array(order)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row_bucket(row, buckets)), pa.array(row), *batch.columns],
-                ["bucket", "row", *batch.schema.names])
+                [pa.array(row_bucket(row[once], buckets)), pa.array(row[once]), ids,
+                 text.take(pa.array(once, mask=known))], ["bucket", "row", "doc_ids", "text"])
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = Probes(buckets, _twice)
@@ -279,12 +308,12 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
     def count(table: pa.Table) -> pa.Table:
         key, doc, pos, fdoc, fpos = read_probes(table)
         hit, _ = _twice(run_starts(key), doc, pos)
-        return pa.Table.from_batches(by_row(np.concatenate([fdoc, doc[hit]]),
-                                            np.concatenate([fpos, pos[hit]]), buckets), HITS)
+        found = _found_once(np.concatenate([fdoc, doc[hit]]), np.concatenate([fpos, pos[hit]]))
+        return pa.Table.from_batches(by_row(*found, buckets), HITS)
 
     def cut(texts: pa.Table, repeated: pa.Table) -> pa.Table:
-        row, pos = findings(repeated)
-        rows, out = texts["row"].to_numpy(), _Pieces(buckets)
+        row, pos = _found_once(*findings(repeated))
+        (rows, texts), out = _texts_once(texts), _Pieces(buckets)
         data, offs = tx.text_bytes(texts["text"])
         for a, b in tx.blocks(offs, 1 << 20):
             first = offs[a:b + 1] - offs[a]
@@ -340,18 +369,24 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
         found = (at[which] + begin[run]) << 16 | windows[run]
         return pa.Table.from_batches(by_row(row[which], found, buckets), HITS)
 
-    kept_schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()),
+    kept_schema = pa.schema([("doc_ids", pa.list_(pa.int64())), ("n_bytes", pa.int64()),
                              ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                              ("kept", pa.binary())])
 
     def remove(texts: pa.Table, repeats: pa.Table) -> pa.Table:
-        row, found = findings(repeats)
-        data, offs = tx.text_bytes(texts["text"])
-        which, run = of_rows(row, found, texts["row"].to_numpy())
+        row, found = _found_once(*findings(repeats))
+        rows, once = _texts_once(texts)
+        of = np.searchsorted(rows, texts["row"].to_numpy())
+        copies = np.bincount(of, weights=pa.compute.list_value_length(texts["doc_ids"]).to_numpy())
+        data, offs = tx.text_bytes(once["text"])
+        which, run = of_rows(row, found, rows)
         begin = (run >> 16) + offs[which]
         edge = np.zeros(len(data) + 1, np.int64)
         np.add.at(edge, begin, 1)
         np.add.at(edge, begin + (run & 0xFFFF) + length - 1, -1)
+        copied = np.flatnonzero((copies > 1) & (np.diff(offs) >= length))
+        edge[offs[copied]] += 1
+        np.add.at(edge, offs[copied + 1], -1)
         gone = np.cumsum(edge)[:-1] > 0
         cut = offs.tolist()
         kept, removed, spans = [], [], []
@@ -360,17 +395,20 @@ def remove_repeated_strings(spark: SparkSession, docs: DataFrame, length: int =
             removed.append(int(g.sum()))
             spans.append(int(g[:1].sum() + (g[1:] & ~g[:-1]).sum()))
             kept.append(data[i:j][~g].tobytes())
+        place = pa.array(of)
         return pa.Table.from_arrays(
-            [texts["doc_id"].cast(pa.int64()), pa.array(np.diff(offs)), pa.array(removed, pa.int64()),
-             pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], schema=kept_schema)
+            [texts["doc_ids"], *(pa.array(x, t).take(place) for x, t in (
+                (np.diff(offs), pa.int64()), (removed, pa.int64()), (spans, pa.int64()),
+                (kept, pa.binary())))], schema=kept_schema)
 
-    by_text = texts.mapInArrow(keyed, texts.schema.fromDDL("bucket int, row long").add(
-        texts.schema["doc_id"]).add(texts.schema["text"])).groupBy("bucket")
+    by_text = texts.mapInArrow(
+        keyed, "bucket int, row long, doc_ids array<long>, text string").groupBy("bucket")
     repeated = texts.mapInArrow(sample, PROBES_SQL).groupBy("bucket").applyInArrow(count, HITS_SQL)
     runs = (by_text.cogroup(repeated.groupBy("bucket")).applyInArrow(cut, _PIECES_SQL)
             .groupBy("bucket").applyInArrow(merge, HITS_SQL))
     return by_text.cogroup(runs.groupBy("bucket")).applyInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        remove, "doc_ids array<long>, n_bytes long, n_removed long, n_spans long, kept binary").select(
+        F.explode("doc_ids").alias("doc_id"), "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
