@@ -8,7 +8,7 @@ largest cosine wins; a text that is far from all texts of that centroid is rejec
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,30 +95,50 @@ class LanguageModel:
     def predict(self, docs: DataFrame, *keep: str) -> DataFrame:
         """Adds ``lang_pred``, ``score`` (the cosine) and ``accepted`` to the columns ``keep``.
 
-        ``lang_pred`` is ``und`` and the score 0 if the text is null or has no letter.
+        ``lang_pred`` is ``und`` and the score 0 if the text is null or has no letter, or if no
+        language has been learnt.  A text without three characters in a row is not accepted.
         Repeated rows get equal results.
         """
-        kept = docs.select(*keep, F.when(_has_letter(), F.col("text")).alias("__text"))
+        judged = self._judged(docs, keep)
+        return judged.select(*self._columns(judged, keep), "lang_pred", "score", "accepted")
+
+    def known(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` in a learnt language, with all their columns."""
+        judged = self._judged(docs, docs.columns).where("accepted")
+        return judged.select(*self._columns(judged, docs.columns))
+
+    @staticmethod
+    def _columns(judged: DataFrame, names: Sequence[str]) -> list[Column]:
+        return [judged[f"kept_{i}"].alias(name) for i, name in enumerate(names)]
+
+    def _judged(self, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` as ``kept_0``, ``kept_1`` and so on, whatever they are called."""
+        names = [f"kept_{i}" for i in range(len(keep))]
+        kept = docs.select(*[docs[c].alias(n) for c, n in zip(keep, names, strict=True)],
+                           F.when(_has_letter(), F.col("text")).alias("judged"))
+        if not self.languages:
+            return kept.select(*names, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"),
+                               F.lit(False).alias("accepted"))
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = kept.drop("__text").schema.add("lang_pred", "string").add("score", "double")
+        schema = kept.drop("judged").schema.add("lang_pred", "string").add("score", "double")
 
         def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             m = shared.value
-            names = np.asarray([*m.languages, UNKNOWN], object)
+            known = np.asarray([*m.languages, UNKNOWN], object)
             for batch in batches:
-                texts = batch["__text"]
+                texts = batch["judged"]
                 parts = [(near.argmax(axis=1), near.max(axis=1), _expected(size)) for near, size in
                          ((v @ m.centroids.T, size) for v, size in _vectors(texts, m.weight))]
                 if not parts:
                     continue
                 which, score, expected = (np.concatenate(x) for x in zip(*parts, strict=True))
                 none = texts.is_null().to_numpy(zero_copy_only=False)
-                accepted = ~none & (score >= m.least[which] * expected)
+                accepted = ~none & (score > 0) & (score >= m.least[which] * expected)
                 which, score = np.where(none, len(m.languages), which), np.where(none, 0, score)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c] for c in keep), pa.array(names[which], pa.string()),
+                    [*(batch[c] for c in names), pa.array(known[which], pa.string()),
                      pa.array(np.clip(score, 0, 1).astype(np.float64)), pa.array(accepted)],
-                    [*keep, "lang_pred", "score", "accepted"])
+                    [*names, "lang_pred", "score", "accepted"])
 
         return kept.mapInArrow(classify, schema.add("accepted", "boolean"))
 
@@ -128,9 +148,10 @@ def fit_languages(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE,
     """Learn the languages named in ``lang`` from ``text``.
 
     Document frequencies cover all texts.  The centroids are fitted on about ``sample``
-    texts of each language, chosen by a hash of the text.  A text is accepted if its cosine
-    is at least ``reach`` times the usual one of its centroid for texts of its length.  Rows with a null in ``lang``
-    or without a letter are ignored; it is an error if none are left.
+    different texts of each language, chosen by a hash of the text, or on all if there are fewer.
+    A text is accepted if its cosine is at least ``reach`` times the usual one of its centroid for
+    texts of its length.  Rows with a null in ``lang`` or without a letter are ignored; if none are
+    left, the model knows no language.
     """
     ship_package(spark)
     rows = docs.select("text", "lang").where(F.col("lang").isNotNull() & _has_letter())
@@ -147,14 +168,15 @@ def fit_languages(spark: SparkSession, docs: DataFrame, sample: int = SAMPLE,
     sums = dict(rows.mapInArrow(frequencies, "slot long, n long").groupBy("slot")
                 .agg(F.sum("n")).collect())
     if not sums.get(DIMENSIONS):
-        raise ValueError("there is no text with a language to learn from")
+        return LanguageModel(np.zeros(DIMENSIONS, np.float32), [],
+                             np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
     found = np.array([sums[i] for i in range(DIMENSIONS)], np.float64)
     weight = np.log((1 + sums[DIMENSIONS]) / (1 + found)).astype(np.float32) + np.float32(0.01)
 
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("size"))
     chosen = (rows.join(F.broadcast(sizes), "lang")
               .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) * F.col("size") < sample * (1 << 30))
-              .select("lang", "text"))
+              .select("lang", "text").distinct())
 
     def cluster(table: pa.Table) -> pa.Table:
         v = np.concatenate([v for v, _ in _vectors(table["text"], weight)])

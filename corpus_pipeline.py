@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickforge.llm import benchmark_overlap, byte_bpe, language, personal_data
 from clickforge.llm.similar_sets import SetJoin
-from clickforge.workspace import output_root, remove_own_folder
+from clickforge.workspace import output_root, own_folder, remove_own_folder
 
 #: Rank file of the tokens, in the folder that TOKENIZER_DIR names.
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -24,8 +24,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language; those without letters or far from all languages go."""
-    model = language.fit_languages(spark, docs)
-    return model.predict(docs, *docs.columns).where("accepted").select(*docs.columns)
+    return language.fit_languages(spark, docs).known(docs)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +56,17 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with its id, language and source."""
+    """Token ids of every document, with its id, language and source.
+
+    The ids are decoded again; it is an error if they don't give the text back.
+    """
     tokens = byte_bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
-    ids = byte_bpe.encode_texts(spark, docs, tokens, "doc_id", "lang", "source")
-    return ids.withColumn("n_tokens", F.size("ids").cast("long"))
+    texts = docs.withColumn("digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    ids = byte_bpe.encode_texts(spark, texts, tokens, "doc_id", "lang", "source", "digest", decoded=True)
+    intact = F.sha2("decoded", 256) == F.col("digest")
+    return ids.select("doc_id", "lang", "source", F.when(intact, F.col("ids")).otherwise(
+        F.raise_error(F.lit("tokens do not decode to their text"))).alias("ids"),
+        F.size("ids").cast("long").alias("n_tokens"))
 
 
 STAGES = [
@@ -77,7 +83,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{output_root(spark)}/corpus-{uuid.uuid4().hex}"
     docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
+        path = own_folder(f"{folder}/{number}")
         stage(spark, docs, sf_dir).write.parquet(path)
         if before:
             remove_own_folder(spark, before)
