@@ -2,8 +2,9 @@
 
 The most frequent words are symbols of the model; all other words fall into classes by their
 shape.  Hidden states emit symbols, and Baum-Welch training gathers expected counts from all
-partitions in each round, until the likelihood of the training texts stops rising.  The probability of a word that is not a symbol is that of its class
-times the share that the word's own count has in its class.  The forward recursion, scaled at
+partitions in each round, until the likelihood of the training texts stops rising.  The
+probability of a word that is not a symbol is that of its class times the share that the word's
+own count has in its class.  The forward recursion, scaled at
 each step, gives the exact likelihood of a text under the model.
 
 The counts of the frequent words are sent to the tasks, a table of fixed size.  All other words
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,11 @@ STATES = 6
 #: gained over plain word frequencies, or less than ``LEAST_GAIN`` to the log10 of the probability
 #: of a word.  A share, since the likelihood rises slowly while the states are still alike.
 WATCHED, LEAST_SHARE, LEAST_GAIN = 4, 0.005, 1e-5
-#: Training cuts long texts into sequences of so many words.
-SEQUENCE = 256
+#: Words that training handles at once, and words of the pieces that advance together.  They set
+#: speed and memory, not the result.
+BATCH, PIECE = 1_000_000, 256
+#: Pieces whose matrices fit a processor's cache together.
+CACHED = 1024
 #: Hash of the end of a text, counted as a word.
 END = np.uint64(0x6A09E667F3BCC908)
 
@@ -162,44 +167,71 @@ class MarkovModel:
         back[order] = out
         return back
 
-    def expected_counts(self, symbols: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, float]:
+    def expected_counts(self, symbols: np.ndarray, first: np.ndarray,
+                        piece: int = PIECE) -> tuple[np.ndarray, float]:
         """Expected starts, moves and emissions of the sequences, in one array, and the log10 of
-        the probability of them all."""
-        states = len(self.start)
-        size = np.diff(first)
-        order = np.argsort(-size, kind="stable")
-        begin, size = first[:-1][order], size[order]
-        steps = int(size[0]) if len(size) else 0
-        active = np.searchsorted(-size, -np.arange(1, steps + 1), "right").tolist()
-        if not steps:
-            return np.zeros(states + states * states + self.emit.size), 0.0
-        where = np.concatenate([symbols[begin[:n] + t] for t, n in enumerate(active)])
-        at = np.cumsum([0, *active]).tolist()
-        emit = self.emit[where]
-        # the rows of a step lie together; a product with ones sums short rows quickly
-        ahead, scale, ones = np.empty_like(emit), np.empty((len(emit), 1)), np.ones((states, 1))
-        state = np.repeat(self.start[None], len(size), axis=0)
-        for t, n in enumerate(active):
-            now = slice(at[t], at[t + 1])
-            state = (state[:n] if t == 0 else state[:n] @ self.move) * emit[now]
-            scale[now] = state @ ones
-            state /= scale[now]
-            ahead[now] = state
-        emit /= scale
-        moves, back = np.zeros((states, states)), self.move.T.copy()
-        weight = ahead.copy()
-        behind = np.ones((active[-1], states))
-        for t in range(steps - 2, -1, -1):
-            n = active[t + 1]
-            ahead_of = behind * emit[at[t + 1]:at[t + 2]]
-            moves += ahead[at[t]:at[t] + n].T @ ahead_of
-            behind = np.ones((active[t], states))
-            behind[:n] = ahead_of @ back
-            weight[at[t]:at[t] + n] *= behind[:n]
-        emits = np.stack([np.bincount(where, weight[:, s], minlength=len(self.emit))
-                          for s in range(states)], axis=1)
-        return (np.concatenate([weight[:active[0]].sum(axis=0), (moves * self.move).ravel(),
-                                emits.ravel()]), float(np.log10(scale).sum()))
+        the probability of them all.
+
+        Long sequences are cut into pieces that advance together.  The matrix of a piece tells how
+        it turns any state before it into the state after it; these matrices carry the states
+        across the cuts, so the counts are those of the whole sequences.
+        """
+        first = first[np.append(True, np.diff(first) > 0)]
+        inner = (np.diff(first) - 1) // piece  # pieces that another one follows
+        last = _Passes(self, symbols, first[:-1] + inner * piece, np.diff(first) - inner * piece)
+        at = np.cumsum(inner) - inner
+        begin = np.repeat(first[:-1] - at * piece, inner) + np.arange(inner.sum()) * piece
+        full = _Passes(self, symbols, begin, np.full(len(begin), piece))
+        through = self._through(symbols, begin, piece)
+
+        state = np.repeat(self.start[:, None], len(inner), axis=1)
+        before = np.empty((len(self.start), len(begin)))
+        for k in range(inner.max(initial=0)):
+            long = np.flatnonzero(inner > k)
+            before[:, at[long] + k] = state[:, long]
+            ahead = self.move.T @ np.einsum("jin,in->jn", through[:, :, at[long] + k], state[:, long])
+            state[:, long] = ahead / ahead.sum(axis=0)
+        last.forward(state)
+        full.forward(before)
+        last.backward(np.ones_like(state))
+
+        behind = self.move @ last.entry
+        after = np.empty_like(before)
+        for k in range(inner.max(initial=0)):  # from the last cut of each sequence to its first
+            long = np.flatnonzero(inner > k)
+            here = at[long] + inner[long] - 1 - k
+            after[:, here] = behind[:, long]
+            back = self.move @ np.einsum("jin,jn->in", through[:, :, here], behind[:, long])
+            behind[:, long] = back / back.sum(axis=0)
+        full.backward(after)
+
+        # what follows each inner piece: the next inner one, or the last of its sequence
+        follows = np.roll(full.entry, -1, axis=1)
+        cut = inner > 0
+        follows[:, (at + inner - 1)[cut]] = last.entry[:, cut]
+        starts = last.weight[:, ~cut].sum(axis=1) + full.weight[:, at[cut]].sum(axis=1)
+        moves = (last.moves + full.moves + full.exit @ follows.T) * self.move
+        return (np.concatenate([starts, moves.ravel(), (last.emits + full.emits).ravel()]),
+                last.likelihood + full.likelihood)
+
+    def _through(self, symbols: np.ndarray, begin: np.ndarray, piece: int) -> np.ndarray:
+        """For each piece, the share that each state before it (second axis) gives to each state
+        at its end (first axis), up to a factor for the piece."""
+        s, move = len(self.start), np.ascontiguousarray(self.move.T.astype(np.float32))
+        emit = np.ascontiguousarray((self.emit / self.emit.max(axis=1, keepdims=True)).T
+                                    .astype(np.float32))
+        out = np.empty((s, s, len(begin)), np.float32)
+        for a in range(0, len(begin), CACHED):
+            here = begin[a:a + CACHED]
+            state = np.repeat(np.eye(s, dtype=np.float32)[:, :, None], len(here), axis=2)
+            for t in range(piece):
+                if t:
+                    state = (move @ state.reshape(s, -1)).reshape(state.shape)
+                state *= np.take(emit, symbols[here + t], axis=1)[:, None]
+                if t % 4 == 3:
+                    state /= state.max(axis=(0, 1))
+            out[:, :, a:a + CACHED] = state
+        return out
 
     def updated(self, counts: np.ndarray) -> MarkovModel:
         """The model that fits the expected counts, with a little mass for everything."""
@@ -210,6 +242,69 @@ class MarkovModel:
                            emit / emit.sum(axis=0))
 
 
+class _Passes:
+    """Forward and backward recursion over pieces of sequences, all of them advanced together.
+
+    States are rows and pieces columns, in single precision: sums of expected counts don't need
+    more, and half the memory is twice the speed.
+    """
+
+    def __init__(self, model: MarkovModel, symbols: np.ndarray, begin: np.ndarray,
+                 size: np.ndarray) -> None:
+        self.model, self.order = model, np.argsort(-size, kind="stable")
+        begin, size = begin[self.order], size[self.order]
+        steps = int(size[0]) if len(size) else 0
+        self.active = np.searchsorted(-size, -np.arange(1, steps + 1), "right").tolist()
+        self.at = np.cumsum([0, *self.active]).tolist()
+        self.end = np.array(self.at)[size - 1] + np.arange(len(size))
+        self.symbols = np.concatenate([symbols[:0], *(symbols[begin[:n] + t]
+                                                      for t, n in enumerate(self.active))])
+        self.emit = np.take(np.ascontiguousarray(model.emit.T.astype(np.float32)), self.symbols, axis=1)
+
+    def forward(self, before: np.ndarray) -> None:
+        """``before`` has the probabilities of the states at the first word of each piece."""
+        move = np.ascontiguousarray(self.model.move.T.astype(np.float32))
+        self.ahead, scale = np.empty_like(self.emit), np.empty(len(self.symbols), np.float32)
+        state = before[:, self.order].astype(np.float32)
+        for t, n in enumerate(self.active):
+            now = slice(self.at[t], self.at[t + 1])
+            state = (move @ state[:, :n] if t else state) * self.emit[:, now]
+            share = np.reciprocal(np.add.reduce(state, axis=0), out=scale[now])
+            state *= share
+            self.emit[:, now] *= share
+            self.ahead[:, now] = state
+        self.likelihood = -float(np.log10(scale).sum(dtype=float))
+        self.exit = self._given(self.ahead[:, self.end])
+
+    def backward(self, after: np.ndarray) -> None:
+        """``after`` has, up to a factor, the probability of all that follows a piece by the state
+        at its end."""
+        s, move = len(self.model.start), self.model.move.astype(np.float32)
+        after = after[:, self.order]
+        after = (after / (after * self.ahead[:, self.end]).sum(axis=0)).astype(np.float32)
+        self.moves, behind = np.zeros((s, s)), after[:, :0]
+        for t in range(len(self.active) - 1, -1, -1):
+            now, done = slice(self.at[t], self.at[t + 1]), behind.shape[1]
+            if done:
+                self.moves += self.ahead[:, now][:, :done] @ follows.T
+                behind = move @ follows
+            if done < self.active[t]:
+                behind = np.concatenate([behind, after[:, done:self.active[t]]], axis=1)
+            follows = behind * self.emit[:, now]
+            self.ahead[:, now] *= behind
+        n = len(self.order)
+        self.entry = self._given(follows if n else after)
+        self.weight = self._given(self.ahead[:, :n])
+        self.emits = np.stack([np.bincount(self.symbols, row, minlength=len(self.model.emit))
+                               for row in self.ahead], axis=1)
+
+    def _given(self, sorted_columns: np.ndarray) -> np.ndarray:
+        """Columns in the order in which the pieces were given."""
+        out = np.empty(sorted_columns.shape)
+        out[:, self.order] = sorted_columns
+        return out
+
+
 def _rises(reached: list[float]) -> bool:
     """Whether the likelihoods of the rounds so far still rise; the second is that of plain
     word frequencies."""
@@ -229,19 +324,17 @@ def _train(rows: DataFrame) -> MarkovModel:
                    shared=shared) -> Iterator[pa.RecordBatch]:
             total = 0
             for batch in batches:
-                for at in range(0, len(batch), 500):
-                    texts = [unpack(x.as_buffer(), np.int64) for x in batch["symbols"][at:at + 500]]
+                part = np.cumsum(batch["n_tokens"].to_numpy()) // BATCH
+                for a, b in pairwise([*run_starts(part).tolist(), len(part)]):
+                    texts = [unpack(x.as_buffer(), np.int64) for x in batch["symbols"][a:b]]
                     ends = np.cumsum([0, *map(len, texts)])
-                    cuts = [np.arange(a, b, SEQUENCE)
-                            for a, b in zip(ends[:-1], ends[1:], strict=True)]
-                    first = np.append(np.concatenate(cuts), ends[-1])
-                    counts, likelihood = shared.value.expected_counts(np.concatenate(texts), first)
+                    counts, likelihood = shared.value.expected_counts(np.concatenate(texts), ends)
                     total = total + np.concatenate([counts, [likelihood, ends[-1]]])
             if not isinstance(total, int):
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)],
                                                  ["slot", "n"])
 
-        sums = (rows.select("symbols").mapInArrow(expect, "slot long, n double").groupBy("slot")
+        sums = (rows.select("n_tokens", "symbols").mapInArrow(expect, "slot long, n double").groupBy("slot")
                 .agg(F.sum("n").alias("n")).orderBy("slot").toArrow())
         if not sums.num_rows:
             break
