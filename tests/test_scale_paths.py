@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import dataclasses
+
+import numpy as np
+import pytest
+
 from clickforge.jobs import common
+from clickforge.operators.logistic import Block, Layout, Part, own_weights, pack, unpacked
 from clickforge.plans import features as feat
 from clickforge.plans import training
 from tests.conftest import bag
@@ -35,3 +41,55 @@ def test_scores_are_the_same_by_shuffle_and_broadcast_lookup(spark, small):
     expected = training.score(model, requests, ["request_id"]).collect()
     vocabulary._set(broadcastLimit=50)
     assert bag(training.score(model, requests, ["request_id"]).collect()) == bag(expected)
+
+
+def test_search_does_not_widen_with_the_users():
+    """Only common users take part in the search, so what each pass adds up stays short."""
+    blocks = [Block("uid", 5_000_000, True), Block("hour", 24, True), Block("n1", 1, False)]
+    assert sum(Layout.of(blocks, reg=0.001).widths) < 2_000
+
+
+def test_fit_is_the_same_with_rare_users_beside_their_rows(spark, small):
+    spec = common.spec(spark, small)
+    rows = common.training_impressions(spark, small)
+    settings = dataclasses.replace(common.version(spark, small, "v1").settings(), gtol=1e-9)
+    tables = []
+    for cut in ({"common_values": 10 ** 9}, {"common_values": 50},
+                {"common_values": 50, "range_slots": 400}):
+        trained = training.train(rows, spec, dataclasses.replace(settings, **cut))
+        assert trained.fit.max_abs_gradient <= 1e-9
+        tables.append(training.coefficient_table(spark, trained.model, spec).toPandas()
+                      .sort_values("slot"))
+    for table in tables[1:]:
+        assert list(table.slot) == list(tables[0].slot)
+        assert np.allclose(table.coefficient, tables[0].coefficient, atol=2e-6)
+
+
+def test_rows_of_a_rare_value_stay_in_one_part(spark):
+    """Values 0 and 1 are common; parts end between the others, however many rows they have."""
+    rows = [(v, float(v), v % 2) for v in range(40) for _ in range(60 if v in (0, 7) else 5)]
+    layout = Layout.of([Block("v", 39, True), Block("x", 1, False)], 0.1, common=2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        parts = unpacked(pack(spark.createDataFrame(rows, "v long, x double, y long"), layout, "y", 2,
+                              part_rows=20), layout).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(parts) > 4
+    assert sorted(x for p in parts for x in p.numbers[0]) == sorted(x for _, x, _ in rows)
+    rare = [v for p in parts for v in p.rare]
+    assert sorted(rare) == list(range(2, 39))
+    for p in parts:
+        assert list(p.rare[p.own]) == list(p.numbers[0][len(p.label) - len(p.own):])
+
+
+@pytest.mark.parametrize("penalty", [1e-3, 1.0, 1e4])
+def test_own_weights_are_the_best_ones(penalty):
+    """Also where all labels of a value agree, or where the margins are extreme."""
+    own = np.repeat(np.arange(4), [1, 50, 3, 400])
+    label = np.concatenate([[1.0], np.zeros(50), [0.0, 1.0, 1.0], np.arange(400) % 9 == 0])
+    margin = np.concatenate([[-30.0], np.full(50, 25.0), [-300.0, 5.0, 40.0], np.linspace(-8, 8, 400)])
+    part = Part(np.zeros((0, 454)), np.zeros((0, 454)), label, own, np.arange(4))
+    u = own_weights(part, margin, penalty)
+    left = np.bincount(own, weights=1 / (1 + np.exp(-margin - u[own])) - label) + penalty * u
+    assert np.abs(left).max() < 1e-9
