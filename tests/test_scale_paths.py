@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import dataclasses
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickforge.jobs import common
 from clickforge.operators.logistic import Block, Layout, Part, own_weights, pack, unpacked
+from clickforge.operators.vocabulary import HOT_VALUES, CategoryVocabulary
 from clickforge.plans import features as feat
 from clickforge.plans import training
 from tests.conftest import bag
@@ -30,6 +33,28 @@ def test_shuffle_lookup_of_large_vocabularies_matches_broadcast(spark, small):
         assert split.transform(df).count() == df.count()
 
 
+def test_broadcast_table_does_not_grow_with_the_users(spark):
+    users = spark.range(6000).select(F.col("id").cast("string").alias("uid"))
+    model = CategoryVocabulary(inputCols=["uid"], outputCols=["i"], broadcastLimit=5000).fit(users)
+    assert model._head().count() == HOT_VALUES
+    assert model.transform(users).select("i").distinct().count() == 6000
+
+
+def test_lookups_stay_short_enough_for_the_jvm_to_compile(spark, small):
+    """HotSpot interprets methods of more than 8,000 bytes, which is many times slower."""
+    spec = common.spec(spark, small, "v1")
+    rows = common.training_impressions(spark, small)
+    features = feat.fit_features(rows, spec, assemble=False)
+    blocks = training._vector_blocks(spec, feat.vocabulary_stage(features).sizes)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = pack(features.transform(rows), Layout.of(blocks, 0.001, common=10), "label")
+        code = spark._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_scores_are_the_same_by_shuffle_and_broadcast_lookup(spark, small):
     """Rarer categories take their weights through a shuffle join as well."""
     spec = common.spec(spark, small)
