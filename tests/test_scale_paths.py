@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickforge.jobs import common
+from clickforge.operators import logistic
 from clickforge.operators.logistic import Block, Layout, Part, own_weights, pack, unpacked
 from clickforge.operators.vocabulary import HOT_VALUES, CategoryVocabulary
 from clickforge.plans import features as feat
@@ -118,3 +119,17 @@ def test_own_weights_are_the_best_ones(penalty):
     u = own_weights(part, margin, penalty)
     left = np.bincount(own, weights=1 / (1 + np.exp(-margin - u[own])) - label) + penalty * u
     assert np.abs(left).max() < 1e-9
+
+
+def test_extreme_numbers_do_not_add_passes(spark, small, monkeypatch):
+    """Each multiplication is a pass over all rows; some numbers of the CSV lines are 99,999,999,999."""
+    passes = []
+    multiply = logistic._Newton.multiply
+    monkeypatch.setattr(logistic._Newton, "multiply",
+                        lambda *args: passes.append(1) or multiply(*args))
+    spec = common.spec(spark, small)
+    rows = common.training_table(spark, small, "train_csv_lines", spec)
+    extreme = rows.limit(3).withColumn("n1", F.lit(99_999_999_999.0))
+    fit = training.train(rows.unionByName(extreme), spec, common.version(spark, small, "v1").settings()).fit
+    assert fit.max_abs_gradient <= 1e-7
+    assert len(passes) <= 6 * fit.iterations
