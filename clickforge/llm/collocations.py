@@ -35,7 +35,7 @@ LONGEST = 5
 SHARD_WORDS = 2_000_000
 TASK_BYTES = 64 << 20
 #: Bytes of text for each group of the packed counts.
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 #: Size of the filter of locally frequent phrases (16 MB).
 FILTER_BITS = 1 << 27
 _PART = 4096  # bytes of a part of the filter, as Spark's bitmaps have
@@ -79,6 +79,13 @@ def phrase_words(data: np.ndarray, offsets: np.ndarray, language: np.ndarray,
     return Words(tx.mix(hashed ^ salt[of]), follows, of, s, e)
 
 
+def _joined(parts: list[Words]) -> Words:
+    """The words of all parts; the list is emptied, so that they are held once."""
+    words = Words(*(np.concatenate(x) for x in zip(*parts, strict=True)))
+    parts.clear()
+    return words
+
+
 def longer(words: Words, at: np.ndarray, key: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Phrases of ``size`` words whose first and last ``size - 1`` words are among those given.
 
@@ -120,6 +127,15 @@ def marked_phrases(words: Words, marks: np.ndarray) -> Iterator[tuple[int, np.nd
         yield size, at, key
 
 
+def marked_counts(words: Words, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes, ascending, and occurrences of the phrases that a filter has.
+
+    They come one length at a time, so that a task never holds the phrases of all lengths.
+    """
+    for _, _, key in marked_phrases(words, marks):
+        yield np.unique(key, return_counts=True)
+
+
 def _marks(rows: DataFrame) -> np.ndarray:
     """The filter from its parts, which are at most ``FILTER_BITS / 32768``."""
     out = np.zeros((FILTER_BITS // 8 // _PART, _PART), np.uint8)
@@ -223,11 +239,11 @@ class Collocations:
                 blocks.append((size, part))
                 size += len(words.hash)
                 if size >= SHARD_WORDS:
-                    yield Words(*(np.concatenate(x) for x in zip(*parts, strict=True))), blocks, shard
-                    parts, blocks, size = [], [], 0
+                    yield _joined(parts), blocks, shard
+                    blocks, size = [], 0
                     shard += 1
         if size:
-            yield Words(*(np.concatenate(x) for x in zip(*parts, strict=True))), blocks, shard
+            yield _joined(parts), blocks, shard
 
     def _mined(self, texts: DataFrame, names: list[str], totals: np.ndarray) -> DataFrame:
         """Marks of the phrases that are frequent in a shard, as parts of the filter."""
@@ -263,13 +279,10 @@ class Collocations:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for words, _, shard in shards(batches, names):
-                found = [np.unique(k, return_counts=True) for _, _, k in marked_phrases(words, sent.value)]
-                key, number = (np.concatenate(x) for x in zip(*found, strict=True))
-                order = np.argsort(key)
-                key, number = key[order], number[order]
-                yield from binary_rows(schema, [
-                    (b, shard, pack_sorted(key[i:j]), pack(number[i:j]))
-                    for b, i, j in bucket_slices(key, groups)])
+                for key, number in marked_counts(words, sent.value):
+                    yield from binary_rows(schema, (
+                        (b, shard, pack_sorted(key[i:j]), pack(number[i:j]))
+                        for b, i, j in bucket_slices(key, groups)))
 
         def add_up(table: pa.Table) -> pa.Table:
             keys = [unpack_sorted(x.as_buffer()) for x in table["key"]]

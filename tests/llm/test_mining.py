@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from clickforge.llm import packing, periodic_runs
-from clickforge.llm.collocations import Collocations
+from clickforge.llm.collocations import FILTER_BITS, Collocations, marked_counts, phrase_words
 from tests.llm.test_operators import WORD, docs, odd_texts
 
 SCHEMA = "doc_id long, text string, lang string, start long, length long, piece long"
@@ -114,6 +115,23 @@ def test_collocations(spark):
     assert Collocations().scored(df.limit(0)).count() == 0
 
 
+def test_phrases_are_counted_one_length_at_a_time():
+    data = np.frombuffer(b" ".join(b"w%d" % (i * i % 997) for i in range(20_000)), np.uint8)
+    words = phrase_words(data, np.array([0, len(data)]), np.zeros(1, np.int16), np.ones(1, np.uint64))
+    every_phrase = np.full(FILTER_BITS // 8, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        occurrences, most = [], 0
+        for _, number in marked_counts(words, every_phrase):
+            occurrences.append(int(number.sum()))
+            most = max(most, tracemalloc.get_traced_memory()[0])
+    finally:
+        tracemalloc.stop()
+    assert occurrences == [20_000 - i for i in range(5)]
+    # Two lengths, the last one and the one at hand: their places, hashes and counts.
+    assert most < 20_000 * 8 * 10
+
+
 def test_packing_plan_fills_every_sequence_in_order():
     rng = np.random.default_rng(1)
     for _ in range(60):
